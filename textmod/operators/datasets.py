@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmod.functions.numeric import shuffle_key, split_side
-from textmod.operators.positions import number_within_groups
+from textmod.operators.positions import hex_prefix_number, number_within_groups
 
 
 def select_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -56,7 +56,9 @@ def seeded_shuffle(df: DataFrame, key: str, seed: int = 42, position_col: str =
                    group_cols: list[str] | None = None) -> DataFrame:
     """Permute rows reproducibly: number them from 0 by MD5('shuffle:<seed>:' + key), ties by key."""
     keyed = df.withColumn("_shuffle", shuffle_key(key, seed))
-    return number_within_groups(keyed, ["_shuffle", key], group_cols, position_col).drop("_shuffle")
+    return number_within_groups(
+        keyed, ["_shuffle", key], group_cols, position_col, bucket_value=hex_prefix_number(F.col("_shuffle"))
+    ).drop("_shuffle")
 
 
 def dataset_membership(position: Column, a: int, b: int) -> Column:

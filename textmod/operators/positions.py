@@ -2,20 +2,50 @@
 
 ``row_number().over(Window.partitionBy(label).orderBy(key))`` runs one task
 per label, so a binary label puts the whole corpus through two tasks.  Here
-rows are range-partitioned on (group, order) into many partitions, numbered
-locally after a sort within each partition, and shifted by the row counts of
-the earlier partitions of the same group.  Those counts form a table of at
-most ``partitions x groups-per-partition`` rows; it is broadcast only when that
-bound is small.
+the order key is cut into quantile buckets whose bounds are computed once (a
+small list on the driver) and applied as a literal expression, so every row's
+bucket is a pure function of its key.  Rows are numbered by a window within
+each (group, bucket) and shifted by the row counts of the lower buckets of the
+same group.  Those counts form a table of at most groups x buckets rows.
+
+Because the bucket of a row never depends on partitioning or sampling, the
+count pass and the numbering pass agree, and a recomputed task after a lost
+executor yields the same positions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Largest offset table (rows) that is broadcast to every task.
-MAX_BROADCAST_OFFSETS = 100_000
+MAX_BROADCAST_OFFSETS = 200_000
+DEFAULT_BUCKETS = 64
+QUANTILE_ACCURACY = 10_000
+
+
+def hex_prefix_number(hex_col: Column | str, digits: int = 15) -> Column:
+    """A bigint that never decreases as a lower-case hex string increases (its first ``digits`` digits)."""
+    c = F.col(hex_col) if isinstance(hex_col, str) else hex_col
+    return F.conv(F.substring(c, 1, digits), 16, 10).cast("bigint")
+
+
+def quantile_bounds(df: DataFrame, value: Column, buckets: int) -> list:
+    """Approximate quantile cut points of ``value`` (at most ``buckets - 1`` distinct values)."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.select(value.alias("_v")).agg(F.percentile_approx("_v", probs, QUANTILE_ACCURACY).alias("b")).first()
+    return sorted(set(b for b in (row["b"] or []) if b is not None))
+
+
+def bucket_of(value: Column, bounds: list) -> Column:
+    """Index of the quantile bucket holding ``value``: how many bounds lie below it."""
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(b) for b in bounds])
+    return F.size(F.filter(arr, lambda b: b < value))
 
 
 def number_within_groups(
@@ -23,41 +53,37 @@ def number_within_groups(
     order_cols: list[str],
     group_cols: list[str] | None = None,
     position_col: str = "position",
-    num_partitions: int | None = None,
+    bucket_value: Column | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``position_col``: 0, 1, 2, ... within each group by ascending ``order_cols``.
 
     ``order_cols`` must be unique within a group (end them with a key), so the
-    numbering is the same whatever the input partitioning.
+    numbering is the same whatever the input partitioning.  ``bucket_value``
+    is a numeric expression that never decreases along the order (by default
+    the first order column, which must then be numeric); it only spreads the
+    work, never changes the result.
     """
     group_cols = list(group_cols or [])
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *group_cols, *order_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    keys = ["_part", *group_cols]
-    counts = ranged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first_seq")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *keys,
-        "_first_seq",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    # The offset table has at most one row per range partition and group.
-    bounded = len(group_cols) == 0 or n * _distinct_upper_bound(df, group_cols) <= MAX_BROADCAST_OFFSETS
-    joined = ranged.join(F.broadcast(offsets) if bounded else offsets, on=keys, how="inner")
-    return joined.withColumn(
-        position_col, (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).cast("bigint")
-    ).drop("_part", "_seq", "_first_seq", "_offset")
+    n = buckets or max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if bucket_value is None:
+        first = order_cols[0]
+        if not isinstance(df.schema[first].dataType, NumericType):
+            raise ValueError(f"order column {first!r} is not numeric; pass bucket_value")
+        bucket_value = F.col(first)
+    bounds = quantile_bounds(df, bucket_value, n)
+    bucketed = df.withColumn("_bucket", bucket_of(bucket_value, bounds))
+    keys = [*group_cols, "_bucket"]
 
-
-def _distinct_upper_bound(df: DataFrame, group_cols: list[str]) -> int:
-    return df.select(*group_cols).agg(F.approx_count_distinct(F.struct(*group_cols)).alias("n")).first()["n"] * 2 + 1
+    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    below = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_offset"))
+    n_groups = 1 if not group_cols else counts.select(*group_cols).distinct().count()
+    small = n_groups * (len(bounds) + 1) <= MAX_BROADCAST_OFFSETS
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
+    joined = numbered.join(F.broadcast(offsets) if small else offsets, on=keys, how="inner")
+    return joined.withColumn(
+        position_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")
+    ).drop("_bucket", "_rn", "_offset")

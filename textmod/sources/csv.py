@@ -10,7 +10,8 @@ folder of many part files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,17 +26,34 @@ CSV_OPTIONS = {
 }
 
 
+# Marks a quoted empty field ("") while reading, so that it is told apart
+# from an unquoted empty field (null); it is replaced by "" right after.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headed CSV with an explicit schema; quoted fields may span lines."""
+    """Read headed CSV with an explicit schema; quoted fields may span lines.
+
+    An unquoted empty field reads as null and a quoted empty field ("") as
+    the empty string.
+    """
     opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return (
+    opts["emptyValue"] = _EMPTY_MARK
+    df = (
         spark.read.options(**opts)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
