@@ -46,6 +46,7 @@ JOBS = {
     "latest_model_run": service.latest_model_run,
     "best_model_run": service.best_model_run,
     "retrain_interval_status": service.retrain_interval_status,
+    "retrain_gain": service.retrain_gain,
     "traffic_metrics": streams.traffic_metrics,
 }
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmod.functions.text import STOP_WORDS_LOCALE, tokens as token_expr
+from textmod.operators.topk import top_k_per_group
 
 NUM_FEATURES = 20_000
 
@@ -125,7 +126,8 @@ def token_counts_by_class(df: DataFrame, key: str, text: str, label: str, top: i
     """Most common non-empty filtered tokens per label: documents, occurrences and rank.
 
     Counts are aggregated per (label, token) with partial aggregation before
-    the shuffle; only the aggregated table is ranked.
+    the shuffle; the aggregated table is ranked in two stages (per token
+    shard, then per label over the shard winners).
     """
     ft = filtered_tokens(df.select(key, text, label), text, "_ft")
     exploded = ft.select(key, label, F.explode("_ft").alias("token")).where(F.col("token") != "")
@@ -133,12 +135,9 @@ def token_counts_by_class(df: DataFrame, key: str, text: str, label: str, top: i
     counts = per_doc.groupBy(label, "token").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("_occ").alias("occurrences")
     )
-    w = Window.partitionBy(label).orderBy(F.desc("documents"), F.desc("occurrences"), F.asc("token"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select(label, F.col("rank").cast("int").alias("rank"), "token", "documents", "occurrences")
-    )
+    order = [F.desc("documents"), F.desc("occurrences"), F.asc("token")]
+    ranked = top_k_per_group(counts, [label], order, top, shard_by=["token"])
+    return ranked.select(label, "rank", "token", "documents", "occurrences")
 
 
 def corpus_profile(df: DataFrame, text: str, label: str) -> DataFrame:

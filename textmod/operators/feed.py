@@ -70,3 +70,20 @@ def approx_text_length_quantiles(feed: DataFrame, quantiles=(0.5, 0.9, 0.99), ac
     return agg.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("length_chars"))).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.length_chars").cast("bigint").alias("length_chars"))
+
+
+def score_drift(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC posting day: comments, mean hate probability, flagged share and approximate quantiles.
+
+    A shift of these between days, with no retraining in between, points to a
+    change in the feed rather than in the model.
+    """
+    p = F.col("hate_probability")
+    agg = scored.groupBy(F.to_date("posted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.avg(p).alias("mean_hate_probability"),
+        F.avg(is_flagged().cast("double")).alias("flagged_share"),
+        F.percentile_approx(p, [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return agg.select("day", "comments", "mean_hate_probability", "flagged_share",
+                      F.col("_q")[0].alias("p50_hate_probability"), F.col("_q")[1].alias("p90_hate_probability"))

@@ -61,3 +61,26 @@ def slot_start(ts_col, slot_hours: int = SLOT_HOURS):
     """Start of the UTC schedule slot (00, 06, 12, 18 h for 6-hour slots) holding a timestamp."""
     secs = F.unix_seconds(ts_col)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(slot_hours * 3600)))
+
+
+def retrain_gain(runs: DataFrame) -> DataFrame:
+    """Per experiment, how each hold-out metric changed from the previous finished run.
+
+    Runs are ordered by finished_at, then run_id.  The history holds one run
+    per schedule slot, so each experiment's window stays small.
+    """
+    from pyspark.sql import Window
+
+    done = runs.where(F.col("status") == FINISHED)
+    w = Window.partitionBy("experiment").orderBy("finished_at", "run_id")
+    prev = {m: F.lag(m).over(w) for m in ("run_id", "f1_score", "precision", "recall", "auc")}
+    return done.select(
+        "experiment",
+        "run_id",
+        prev["run_id"].alias("previous_run_id"),
+        "finished_at",
+        (F.col("f1_score") - prev["f1_score"]).alias("f1_delta"),
+        (F.col("precision") - prev["precision"]).alias("precision_delta"),
+        (F.col("recall") - prev["recall"]).alias("recall_delta"),
+        (F.col("auc") - prev["auc"]).alias("auc_delta"),
+    ).where(F.col("previous_run_id").isNotNull())

@@ -117,3 +117,8 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_path: str | N
     responses = request_responses(model, parsed_requests(spark, tables_dir)).select("request_id", "response")
     responses.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feed_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distribution of the serving model's hate probabilities over the feed."""
+    return feed_ops.score_drift(_scored_feed(spark, tables_dir))

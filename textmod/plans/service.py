@@ -84,3 +84,8 @@ def best_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retrain_interval_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State of every 6-hour retraining slot, per experiment."""
     return runs.retrain_interval_status(_runs(spark, tables_dir))
+
+
+def retrain_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each hold-out metric between consecutive finished runs, per experiment."""
+    return runs.retrain_gain(_runs(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Streaming jobs bound to a tables folder.
 
-Each job streams a stored table, keeps its checkpoint and sink under the
-library's shared folder (one set per tables folder, so rerunning a job
-resumes it), and returns what a reader of its output sees.
+Each job streams a stored table, keeps its checkpoint and sink under
+``state_dir`` or else the library's shared folder (one set per tables folder,
+so rerunning a job resumes it), and returns what a reader of its output sees.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ from textmod.sources.tables import (
 from textmod.streaming import jobs
 
 
-def _base(spark: SparkSession, tables_dir: str, name: str) -> str:
+def _base(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
+    if state_dir:
+        return f"{state_dir.rstrip('/')}/{name}"
     return workspace_path(spark, "streams", name, source_id(tables_dir))
 
 
-def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream scoring requests: quarantine invalid bodies, score valid ones; returns the responses table."""
-    base = _base(spark, tables_dir, "score_requests")
+    base = _base(spark, tables_dir, "score_requests", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.score_request_stream(
         stream_table(spark, tables_dir, SCORE_REQUESTS), model,
@@ -42,26 +44,26 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/responses").select(*jobs.RESPONSE_COLUMNS)
 
 
-def score_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the comment feed and append one verdict per new comment; returns the verdict table."""
-    base = _base(spark, tables_dir, "feed_verdicts")
+    base = _base(spark, tables_dir, "feed_verdicts", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select(*jobs.FEED_COLUMNS)
 
 
-def traffic_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_metrics(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the access log into per-minute windows; returns closed windows plus those still open."""
-    base = _base(spark, tables_dir, "traffic_metrics")
+    base = _base(spark, tables_dir, "traffic_metrics", state_dir)
     jobs.traffic_metrics_stream(stream_table(spark, tables_dir, REQUEST_LOG), f"{base}/sink", f"{base}/checkpoint")
     rows = distinct_by_key(read_table(spark, tables_dir, REQUEST_LOG), "log_id")
     return jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", rows, "ts",
                                 traffic.traffic_metrics, "window_end")
 
 
-def author_flags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_flags_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed into per-author hourly comment and flag counts; returns closed and open hours."""
-    base = _base(spark, tables_dir, "author_flags")
+    base = _base(spark, tables_dir, "author_flags", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.author_flags_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
 

@@ -19,6 +19,7 @@ import logging
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,22 @@ def slot_has_finished_run(runs: DataFrame, experiment: str, slot: dt.datetime) -
 
 
 def evaluate(model: PipelineModel, test: DataFrame, key: str = KEY, text: str = TEXT, label: str = LABEL,
-             places: int | None = 3) -> DataFrame:
-    """Hold-out metrics of a fitted model (label 1 positive), with the test row count."""
-    scored = clf.score(model, test, text, keep=[key, label])
-    report = metrics.evaluation_report(scored, label, "predicted_label", "hate_probability", places)
-    return report
+             places: int | None = 3):
+    """Hold-out metrics of a fitted model (label 1 positive) as a Row.
+
+    The report reads the scored rows in several passes (score quantiles,
+    counts, running totals), so the scored hold-out is persisted for the
+    report and released afterwards; a lost block is recomputed identically.
+    """
+    scored = (
+        clf.score(model, test, text, keep=[key, label])
+        .select(label, "predicted_label", "hate_probability")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        return metrics.evaluation_report(scored, label, "predicted_label", "hate_probability", places).first()
+    finally:
+        scored.unpersist()
 
 
 def retrain(
@@ -95,7 +107,7 @@ def retrain(
     started = dt.datetime.now(dt.timezone.utc)
     train, test = split_parts(corpus.select(key, text, label), key)
     model = clf.fit_classifier(train, key, text, label, params)
-    report = evaluate(model, test, key, text, label).first()
+    report = evaluate(model, test, key, text, label)
     train_rows, test_rows = train.count(), test.count()
 
     run_id = _new_run_id()

@@ -8,33 +8,36 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# Folder picked per application when the setting is absent, so every call agrees.
+_chosen_roots: dict[str, str] = {}
 
 
 def workspace_root(spark: SparkSession) -> str:
     """Return the shared folder for this library's state.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset on a local session a
-    fresh private folder is created and registered; on a cluster an unset
-    setting is an error, because a machine-local folder would not survive the
-    loss of an executor.
+    Reads ``spark.checkpoint.dir`` (or a folder set with
+    ``SparkContext.setCheckpointDir``).  When neither is set on a local
+    session a fresh private folder is created and registered as the
+    checkpoint folder; on a cluster an unset folder is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_DIR_CONF} must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="textmod-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _chosen_roots.get(sc.applicationId) or sc.getCheckpointDir()
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_DIR_CONF} must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="textmod-")
+        _chosen_roots[sc.applicationId] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -48,15 +51,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return workspace_path(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -65,5 +59,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
