@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textmod.functions.numeric import shuffle_key, split_side
 from textmod.operators.positions import hex_prefix_number, number_within_groups
+from textmod.session import workspace_root
 
 
 def select_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -80,7 +81,10 @@ def build_datasets(df: DataFrame, label: str, key: str, a: int, b: int, seed: in
     members = ranked.withColumn(
         "dataset", F.explode(dataset_membership(F.col("_class_position"), a, b))
     ).drop("_class_position")
-    return seeded_shuffle(members, key, seed, "position", ["dataset"])
+    # The shuffle numbering reads its input several times; a reliable
+    # checkpoint keeps the class ranking from being recomputed for each read.
+    workspace_root(df.sparkSession)
+    return seeded_shuffle(members.checkpoint(eager=True), key, seed, "position", ["dataset"])
 
 
 def train_test_split(df: DataFrame, key: str, seed: int = 42, train_percent: int = 80,

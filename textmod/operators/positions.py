@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from textmod.session import workspace_root
+
 # Largest offset table (rows) that is broadcast to every task.
 MAX_BROADCAST_OFFSETS = 200_000
 DEFAULT_BUCKETS = 64
@@ -76,7 +78,10 @@ def number_within_groups(
     bucketed = df.withColumn("_bucket", bucket_of(bucket_value, bounds))
     keys = [*group_cols, "_bucket"]
 
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most groups x buckets rows; materialised once so its size check and
+    # the offsets read the same small table instead of the input again.
+    workspace_root(spark)
+    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
     below = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_offset"))
     n_groups = 1 if not group_cols else counts.select(*group_cols).distinct().count()
