@@ -84,3 +84,33 @@ def test_feature_importances_name_buckets_with_tokens(spark, fitted):
     tokens = {t for r in out for t in (r.example_tokens or [])}
     assert any(t.startswith(("bad", "good", "hateful", "awful", "idiotic", "stupid", "lovely", "kind", "helpful", "great"))
                for t in tokens)
+
+
+def test_walking_the_saved_trees_gives_the_same_probabilities(spark, fitted, out_dir):
+    import glob
+
+    model, corpus = fitted
+    path = f"{out_dir}/walk"
+    save_model(model, path)
+    forest_dir = glob.glob(f"{path}/stages/*RandomForest*")[0]
+    nodes = spark.read.parquet(f"{forest_dir}/data").collect()
+    trees = {}
+    for r in nodes:
+        trees.setdefault(r.treeID, {})[r.nodeData.id] = r.nodeData
+
+    def leaf_distribution(tree, features):
+        node = tree[0]
+        while node.leftChild >= 0:
+            threshold = node.split.leftCategoriesOrThreshold[0]
+            node = tree[node.leftChild] if features[node.split.featureIndex] <= threshold else tree[node.rightChild]
+        total = sum(node.impurityStats)
+        return [s / total for s in node.impurityStats]
+
+    sample = corpus.limit(25)
+    featurized = model.transform(sample.select("comment_id", F.col("content").alias("Content")))
+    for r in featurized.select("features", "probability").collect():
+        votes = [0.0, 0.0]
+        for tree in trees.values():
+            for i, v in enumerate(leaf_distribution(tree, r.features.toArray())):
+                votes[i] += v
+        assert [v / sum(votes) for v in votes] == pytest.approx(r.probability.toArray().tolist(), abs=1e-9)

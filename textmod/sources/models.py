@@ -16,7 +16,7 @@ class ModelLoadError(RuntimeError):
     """Raised when a saved model is missing or unreadable."""
 
 
-_loaded: dict[str, PipelineModel] = {}
+_loaded: dict[tuple[str, str], PipelineModel] = {}
 _lock = threading.Lock()
 
 
@@ -29,14 +29,18 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
 
 
 def load_model(path: str, reuse: bool = True) -> PipelineModel:
-    """Load a saved pipeline, once per path and process; raise ModelLoadError if it cannot be loaded."""
+    """Load a saved pipeline once per path and Spark application; raise ModelLoadError if it cannot be loaded."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else "", path)
     with _lock:
-        if reuse and path in _loaded:
-            return _loaded[path]
+        if reuse and key in _loaded:
+            return _loaded[key]
         try:
             model = PipelineModel.load(path)
         except Exception as exc:
             raise ModelLoadError(f"model at {path!r} could not be loaded: {exc}") from exc
         if reuse:
-            _loaded[path] = model
+            _loaded[key] = model
         return model
