@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmod.functions.numeric import round_half_up
+from textmod.operators.positions import quantile_bounds, with_buckets
 
 RUNNING_BUCKETS = 64
 
@@ -133,11 +134,9 @@ def with_totals_below(summary: DataFrame, cols: list[str], order: str = "score",
     quantile buckets of ``order``; a window runs within each bucket, and bucket
     offsets come from a table of at most ``buckets`` rows.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = summary.agg(F.percentile_approx(order, probs, 10_000).alias("b")).first()["b"] or []
-    bounds = sorted(set(bounds))
-    bound_arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{summary.schema[order].dataType.simpleString()}>")
-    bucketed = summary.withColumn("_bucket", F.size(F.filter(bound_arr, lambda b: b < F.col(order))))
+    n = max(buckets, int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if buckets > 1 else 1
+    bounds = quantile_bounds(summary, F.col(order), n)
+    bucketed = with_buckets(summary, F.col(order), bounds)
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     for c in cols:
         bucketed = bucketed.withColumn(f"_{c}_in", F.coalesce(F.sum(c).over(within), F.lit(0)))

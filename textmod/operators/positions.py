@@ -3,8 +3,8 @@
 ``row_number().over(Window.partitionBy(label).orderBy(key))`` runs one task
 per label, so a binary label puts the whole corpus through two tasks.  Here
 the order key is cut into quantile buckets whose bounds are computed once (a
-small list on the driver) and applied as a literal expression, so every row's
-bucket is a pure function of its key.  Rows are numbered by a window within
+small list on the driver) and applied by binary search, so every row's bucket
+is a pure function of its key.  Rows are numbered by a window within
 each (group, bucket) and shifted by the row counts of the lower buckets of the
 same group.  Those counts form a table of at most groups x buckets rows.
 
@@ -15,6 +15,7 @@ executor yields the same positions.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -42,12 +43,21 @@ def quantile_bounds(df: DataFrame, value: Column, buckets: int) -> list:
     return sorted(set(b for b in (row["b"] or []) if b is not None))
 
 
-def bucket_of(value: Column, bounds: list) -> Column:
-    """Index of the quantile bucket holding ``value``: how many bounds lie below it."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < value))
+def with_buckets(df: DataFrame, value: Column, bounds: list, out_col: str = "_bucket") -> DataFrame:
+    """Add the index of the quantile bucket holding ``value``.
+
+    Spark ML's Bucketizer finds the bucket by binary search inside the JVM.
+    Values are compared as doubles; that rounding never reverses the order of
+    two values, so the bucket is still a non-decreasing function of the value,
+    which is all the callers need.
+    """
+    splits = sorted({float(b) for b in bounds})
+    if not splits:
+        return df.withColumn(out_col, F.lit(0))
+    edges = [float("-inf"), *splits, float("inf")]
+    staged = df.withColumn("_bucket_value", value.cast("double"))
+    out = Bucketizer(splits=edges, inputCol="_bucket_value", outputCol=out_col, handleInvalid="keep").transform(staged)
+    return out.withColumn(out_col, F.col(out_col).cast("int")).drop("_bucket_value")
 
 
 def number_within_groups(
@@ -75,7 +85,7 @@ def number_within_groups(
             raise ValueError(f"order column {first!r} is not numeric; pass bucket_value")
         bucket_value = F.col(first)
     bounds = quantile_bounds(df, bucket_value, n)
-    bucketed = df.withColumn("_bucket", bucket_of(bucket_value, bounds))
+    bucketed = with_buckets(df, bucket_value, bounds)
     keys = [*group_cols, "_bucket"]
 
     # At most groups x buckets rows; materialised once so its size check and
