@@ -4,7 +4,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from textmod.operators import model as clf
 from textmod.operators import traffic

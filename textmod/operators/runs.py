@@ -66,13 +66,14 @@ def slot_start(ts_col, slot_hours: int = SLOT_HOURS):
 def retrain_gain(runs: DataFrame) -> DataFrame:
     """Per experiment, how each hold-out metric changed from the previous finished run.
 
-    Runs are ordered by finished_at, then run_id.  The history holds one run
-    per schedule slot, so each experiment's window stays small.
+    Runs are ordered by finished_at (a run without one first), then run_id.
+    The history holds about one run per schedule slot, so each experiment's
+    window stays small.
     """
     from pyspark.sql import Window
 
     done = runs.where(F.col("status") == FINISHED)
-    w = Window.partitionBy("experiment").orderBy("finished_at", "run_id")
+    w = Window.partitionBy("experiment").orderBy(F.asc_nulls_first("finished_at"), F.asc("run_id"))
     prev = {m: F.lag(m).over(w) for m in ("run_id", "f1_score", "precision", "recall", "auc")}
     return done.select(
         "experiment",

@@ -28,16 +28,6 @@ def prepare_and_write(spark: SparkSession, corpus: DataFrame, a: int, b: int, se
     log.info("rows per label: %s", {r[label]: r["n"] for r in counts})
     built = datasets.build_datasets(corpus.select(key, text, label), label, key, a, b, seed)
     rows = built.select("position", key, F.col(text).alias("Content"), F.col(label).alias("Label"), "dataset")
-    write_csv_partitioned(rows, out_path)
+    write_csv(rows, out_path, partition_by=["dataset"])
     back = read_csv(spark, out_path, DATASET_CSV_SCHEMA)
     return back.select("dataset", "position", F.col(key), F.col("Content").alias(text), F.col("Label").alias(label))
-
-
-def write_csv_partitioned(rows: DataFrame, out_path: str) -> None:
-    """One folder per dataset name, each a set of headed CSV part files."""
-    from textmod.sources.csv import CSV_OPTIONS
-
-    rows.write.options(**CSV_OPTIONS).partitionBy("dataset").mode("errorifexists").csv(out_path)
-
-
-__all__ = ["prepare_and_write", "write_csv", "DATASET_CSV_SCHEMA"]

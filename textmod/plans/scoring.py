@@ -16,7 +16,7 @@ from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
 from textmod.operators import quality
 from textmod.plans.training import serving_model, source_id
-from textmod.session import workspace_path
+from textmod.session import fresh_path, workspace_path
 from textmod.sources import requests as req
 from textmod.sources.tables import COMMENT_FEED, SCORE_REQUESTS, distinct_by_key, feed_comments, read_table
 
@@ -111,11 +111,11 @@ def request_responses(model: PipelineModel, parsed: DataFrame) -> DataFrame:
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Score every stored valid request and write its JSON response to a table."""
+    """Score every stored valid request and write its JSON response to a new table (one per run)."""
     model = serving_model(spark, tables_dir)
-    path = out_path or workspace_path(spark, "request_responses", source_id(tables_dir))
+    path = out_path or fresh_path(spark, "request_responses", source_id(tables_dir))
     responses = request_responses(model, parsed_requests(spark, tables_dir)).select("request_id", "response")
-    responses.write.mode("overwrite").parquet(path)
+    responses.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

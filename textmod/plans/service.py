@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textmod.operators import runs, traffic
-from textmod.session import workspace_path
+from textmod.session import fresh_path
 from textmod.sources import requests as req
 from textmod.sources.tables import REQUEST_LOG, SCORE_REQUESTS, TRAINING_RUNS, distinct_by_key, read_table
 
@@ -26,11 +25,11 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Quarantine invalid requests, with their reason, in their own table."""
+    """Quarantine invalid requests, with their reason, in a table of their own (new per run)."""
     parsed = req.parse_requests(_requests(spark, tables_dir), keep=["request_id", "received_at", "client", "body"])
     rejected = req.rejected_requests(parsed).select("request_id", "received_at", "client", "body", "reason")
-    path = out_path or workspace_path(spark, "rejected_requests", _source(tables_dir))
-    rejected.write.mode("overwrite").parquet(path)
+    path = out_path or fresh_path(spark, "rejected_requests", _source(tables_dir))
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -26,6 +26,9 @@ from textmod.sources.tables import (
 )
 from textmod.streaming import jobs
 
+# A backlog is read in micro-batches of at most this many files, in arrival order.
+FILES_PER_TRIGGER = 256
+
 
 def _base(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
     if state_dir:
@@ -38,7 +41,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     base = _base(spark, tables_dir, "score_requests", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.score_request_stream(
-        stream_table(spark, tables_dir, SCORE_REQUESTS), model,
+        stream_table(spark, tables_dir, SCORE_REQUESTS, FILES_PER_TRIGGER), model,
         f"{base}/responses", f"{base}/rejected", f"{base}/checkpoint",
     )
     return spark.read.parquet(f"{base}/responses").select(*jobs.RESPONSE_COLUMNS)
@@ -48,14 +51,14 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     """Stream the comment feed and append one verdict per new comment; returns the verdict table."""
     base = _base(spark, tables_dir, "feed_verdicts", state_dir)
     model = serving_model(spark, tables_dir)
-    jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
+    jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED, FILES_PER_TRIGGER), model, f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select(*jobs.FEED_COLUMNS)
 
 
 def traffic_metrics(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the access log into per-minute windows; returns closed windows plus those still open."""
     base = _base(spark, tables_dir, "traffic_metrics", state_dir)
-    jobs.traffic_metrics_stream(stream_table(spark, tables_dir, REQUEST_LOG), f"{base}/sink", f"{base}/checkpoint")
+    jobs.traffic_metrics_stream(stream_table(spark, tables_dir, REQUEST_LOG, FILES_PER_TRIGGER), f"{base}/sink", f"{base}/checkpoint")
     rows = distinct_by_key(read_table(spark, tables_dir, REQUEST_LOG), "log_id")
     return jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", rows, "ts",
                                 traffic.traffic_metrics, "window_end")
@@ -65,7 +68,7 @@ def author_flags_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     """Stream the feed into per-author hourly comment and flag counts; returns closed and open hours."""
     base = _base(spark, tables_dir, "author_flags", state_dir)
     model = serving_model(spark, tables_dir)
-    jobs.author_flags_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
+    jobs.author_flags_stream(stream_table(spark, tables_dir, COMMENT_FEED, FILES_PER_TRIGGER), model, f"{base}/sink", f"{base}/checkpoint")
 
     def hourly(rows: DataFrame) -> DataFrame:
         scored = clf.score(model, rows, "content", keep=["comment_id", "author_id", "posted_at"])

@@ -31,6 +31,8 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: str, bucke
     """Insert new keys and replace changed rows of ``batch`` in the store; returns rows written.
 
     ``batch`` holds one row per key (repeated rows must be identical copies).
+    ``path`` is a store that this function created; only its bucket folders
+    touched by the batch are rewritten, with their rows kept or replaced.
     """
     columns = batch.columns
     batch = batch.dropDuplicates([key]).withColumn("_bucket", _bucket(key, buckets))

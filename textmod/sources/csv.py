@@ -56,6 +56,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of headed CSV part files (a header line in every file, no index column)."""
-    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").mode(mode).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a folder of headed CSV part files (a header line in every file, no index column).
+
+    With ``partition_by`` each value gets its own sub-folder (``name=value``).
+    """
+    writer = df.write.options(**CSV_OPTIONS).option("quoteAll", "false").mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)

@@ -28,7 +28,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
 from textmod.operators import traffic
 from textmod.session import path_exists
