@@ -75,3 +75,28 @@ def test_balanced_set_has_equal_classes(spark):
         assert got == sorted(r[0] for r in rows if r[2] == lab)[:k]
     one_class = spark.createDataFrame([(1, "x", 1)], "comment_id bigint, content string, label int")
     assert datasets.balanced_training_set(one_class, "label", "comment_id").count() == 0
+
+
+def test_positions_with_null_group_and_crowded_keys(spark):
+    rng = random.Random(5)
+    rows = [(i, "wide") for i in rng.sample(range(10**9), 800)]
+    rows += [(10**6 + i, "narrow") for i in range(1500)]  # keys crowded into a narrow range
+    rows += [(i * 7, None) for i in range(60)]
+    df = spark.createDataFrame(rows, "k bigint, g string")
+    got = {(r.g, r.k): r.position for r in number_within_groups(df.repartition(4), ["k"], ["g"], buckets=9).collect()}
+    expected = {}
+    for g in ("wide", "narrow", None):
+        for p, k in enumerate(sorted(k for k, gg in rows if gg == g)):
+            expected[(g, k)] = p
+    assert got == expected
+
+
+def test_count_below_is_a_binary_search(spark):
+    import bisect
+
+    from textmod.operators.positions import count_below
+
+    bounds = [1, 3, 3, 7, 10, 10, 15]
+    df = spark.createDataFrame([(v,) for v in range(-1, 18)], "v int").withColumn("b", F.array(*[F.lit(x) for x in bounds]))
+    got = {r.v: r.n for r in df.select("v", count_below(F.col("b"), F.col("v"), len(bounds)).alias("n")).collect()}
+    assert got == {v: bisect.bisect_left(bounds, v) for v in range(-1, 18)}

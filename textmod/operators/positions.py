@@ -2,11 +2,12 @@
 
 ``row_number().over(Window.partitionBy(label).orderBy(key))`` runs one task
 per label, so a binary label puts the whole corpus through two tasks.  Here
-the order key is cut into quantile buckets whose bounds are computed once (a
-small list on the driver) and applied by binary search, so every row's bucket
-is a pure function of its key.  Rows are numbered by a window within
-each (group, bucket) and shifted by the row counts of the lower buckets of the
-same group.  Those counts form a table of at most groups x buckets rows.
+the order key is cut into quantile buckets whose bounds are computed once (per
+group, a small table; or one list on the driver) and applied by binary search,
+so every row's bucket is a pure function of its key.  Rows are numbered by a
+window within each (group, bucket) and shifted by the row counts of the lower
+buckets of the same group.  Those counts form a table of at most
+groups x buckets rows.
 
 Because the bucket of a row never depends on partitioning or sampling, the
 count pass and the numbering pass agree, and a recomputed task after a lost
@@ -24,7 +25,11 @@ from textmod.session import workspace_root
 
 # Largest offset table (rows) that is broadcast to every task.
 MAX_BROADCAST_OFFSETS = 200_000
+# Largest per-group bounds table (groups) that is broadcast.
+MAX_BROADCAST_GROUPS = 10_000
 DEFAULT_BUCKETS = 64
+# Buckets per group; the bucket search is a CASE tree of this size.
+MAX_GROUP_BUCKETS = 256
 QUANTILE_ACCURACY = 10_000
 
 
@@ -60,6 +65,32 @@ def with_buckets(df: DataFrame, value: Column, bounds: list, out_col: str = "_bu
     return out.withColumn(out_col, F.col(out_col).cast("int")).drop("_bucket_value")
 
 
+def count_below(sorted_bounds: Column, value: Column, n: int, lo: int = 0, hi: int | None = None) -> Column:
+    """How many of the ``n`` ascending array elements lie strictly below ``value``.
+
+    A balanced tree of comparisons (a binary search written as nested CASE
+    expressions), so each row makes about log2(n) comparisons in generated code.
+    """
+    hi = n if hi is None else hi
+    if lo >= hi:
+        return F.lit(0)
+    mid = (lo + hi) // 2
+    return F.when(
+        sorted_bounds[mid] < value, F.lit(mid - lo + 1) + count_below(sorted_bounds, value, n, mid + 1, hi)
+    ).otherwise(count_below(sorted_bounds, value, n, lo, mid))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+    """Join on ``keys`` treating null keys as equal; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    side = F.broadcast(renamed) if broadcast else renamed
+    return left.join(side, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def number_within_groups(
     df: DataFrame,
     order_cols: list[str],
@@ -74,31 +105,46 @@ def number_within_groups(
     numbering is the same whatever the input partitioning.  ``bucket_value``
     is a numeric expression that never decreases along the order (by default
     the first order column, which must then be numeric); it only spreads the
-    work, never changes the result.
+    work, never changes the result.  With groups, each group gets quantile
+    bounds of its own, so a group holding most rows, or keys crowded into a
+    narrow range, is still cut into equal buckets.
     """
     group_cols = list(group_cols or [])
     spark = df.sparkSession
-    n = buckets or max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    workspace_root(spark)
     if bucket_value is None:
         first = order_cols[0]
         if not isinstance(df.schema[first].dataType, NumericType):
             raise ValueError(f"order column {first!r} is not numeric; pass bucket_value")
         bucket_value = F.col(first)
-    bounds = quantile_bounds(df, bucket_value, n)
-    bucketed = with_buckets(df, bucket_value, bounds)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if group_cols:
+        n = buckets or min(max(DEFAULT_BUCKETS, partitions), MAX_GROUP_BUCKETS)
+        probs = [i / n for i in range(1, n)]
+        # One row per group holding its n - 1 bucket bounds.
+        bounds = (
+            df.groupBy(*group_cols)
+            .agg(F.percentile_approx(bucket_value, probs, QUANTILE_ACCURACY).alias("_bounds"))
+            .checkpoint(eager=True)
+        )
+        n_groups = bounds.count()
+        staged = _null_safe_join(df, bounds, group_cols, n_groups <= MAX_BROADCAST_GROUPS)
+        bucketed = staged.withColumn("_bucket", count_below(F.col("_bounds"), bucket_value, len(probs))).drop("_bounds")
+    else:
+        n_groups = 1
+        n = buckets or max(DEFAULT_BUCKETS, partitions)
+        bucketed = with_buckets(df, bucket_value, quantile_bounds(df, bucket_value, n))
     keys = [*group_cols, "_bucket"]
 
-    # At most groups x buckets rows; materialised once so its size check and
-    # the offsets read the same small table instead of the input again.
-    workspace_root(spark)
+    # At most groups x buckets rows; materialised once so the offsets read
+    # this small table instead of the input again.
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
     below = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_offset"))
-    n_groups = 1 if not group_cols else counts.select(*group_cols).distinct().count()
-    small = n_groups * (len(bounds) + 1) <= MAX_BROADCAST_OFFSETS
+    small = n_groups * n <= MAX_BROADCAST_OFFSETS
     within = Window.partitionBy(*keys).orderBy(*order_cols)
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets) if small else offsets, on=keys, how="inner")
+    joined = _null_safe_join(numbered, offsets, keys, small)
     return joined.withColumn(
         position_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")
     ).drop("_bucket", "_rn", "_offset")
