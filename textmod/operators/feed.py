@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmod.operators.model import is_flagged
-from textmod.sources.tables import utc_hour
+from textmod.functions.timeparts import utc_date, utc_hour
 
 
 def _flag_counts(scored: DataFrame, *keys) -> DataFrame:
@@ -79,7 +79,7 @@ def score_drift(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     change in the feed rather than in the model.
     """
     p = F.col("hate_probability")
-    agg = scored.groupBy(F.to_date("posted_at").alias("day")).agg(
+    agg = scored.groupBy(utc_date("posted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("comments"),
         F.avg(p).alias("mean_hate_probability"),
         F.avg(is_flagged().cast("double")).alias("flagged_share"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmod.sources.tables import utc_hour
+from textmod.functions.timeparts import utc_date, utc_hour
 
 PREDICT_PATH = "/api/v1/predict"
 LATENCY_BOUNDS_MS = (100, 500, 1000, 5000)
@@ -51,7 +51,7 @@ def approx_latency_percentiles(log: DataFrame, quantiles=(0.5, 0.95, 0.99), accu
 def rejections_by_client(parsed: DataFrame) -> DataFrame:
     """Per client and UTC day of arrival: requests, rejected (invalid) requests and their share."""
     return (
-        parsed.groupBy("client", F.to_date("received_at").alias("day"))
+        parsed.groupBy("client", utc_date("received_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("valid")).alias("rejected"))
         .withColumn("rejected_share", F.col("rejected") / F.col("requests"))
     )
@@ -60,7 +60,7 @@ def rejections_by_client(parsed: DataFrame) -> DataFrame:
 def model_version_traffic(log: DataFrame) -> DataFrame:
     """Per model version and UTC day: scoring calls, server errors (5xx) and mean latency."""
     calls = log.where((F.col("path") == PREDICT_PATH) & F.col("model_version").isNotNull())
-    return calls.groupBy("model_version", F.to_date("ts").alias("day")).agg(
+    return calls.groupBy("model_version", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("status") >= 500).alias("errors"),
         F.avg("latency_ms").alias("mean_latency_ms"),

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmod.functions.timeparts import utc_date
 from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
 from textmod.operators import quality
@@ -36,7 +37,7 @@ def feed_verdicts(model: PipelineModel, comments: DataFrame) -> DataFrame:
 def write_verdicts(verdicts: DataFrame, path: str) -> None:
     """Write verdicts partitioned by UTC day of posting; a rerun replaces the days it covers."""
     (
-        verdicts.withColumn("day", F.to_date("posted_at"))
+        verdicts.withColumn("day", utc_date("posted_at"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
