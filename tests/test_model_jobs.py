@@ -36,3 +36,47 @@ def test_feed_verdicts_are_whole_and_consistent(spark, sf001, data_root):
         assert per_text.where("n > 1").count() == 0
         flagged = out.where(F.col("label") == "Toxic comment")
         assert flagged.where(F.col("hate_probability") < 0.501).count() == 0
+
+
+def test_feed_reports_agree_with_the_verdicts(spark, sf001):
+    from textmod.plans import streams
+
+    verdicts = scoring.score_comment_feed(spark, sf001)
+    total = verdicts.count()
+    flagged = verdicts.where(F.col("label") == "Toxic comment").count()
+    authors = scoring.author_toxicity(spark, sf001)
+    a = authors.agg(F.sum("comments").alias("c"), F.sum("flagged").alias("f")).first()
+    assert (a.c, a.f) == (total, flagged)
+    assert authors.where(F.abs(F.col("flagged_share") - F.col("flagged") / F.col("comments")) > 1e-12).count() == 0
+    blocked = scoring.authors_to_block(spark, sf001, 2, 0.3)
+    expected = authors.where((F.col("flagged") >= 2) & (F.col("flagged_share") >= 0.3))
+    assert sorted(blocked.collect()) == sorted(expected.collect())
+    hourly = scoring.hourly_flag_rate(spark, sf001).agg(F.sum("comments").alias("c"), F.sum("flagged").alias("f")).first()
+    assert (hourly.c, hourly.f) == (total, flagged)
+    per_author_hour = streams.author_flags_stream(spark, sf001)
+    assert per_author_hour.count() == per_author_hour.select("author_id", "hour_start").distinct().count()
+    s = per_author_hour.agg(F.sum("comments").alias("c"), F.sum("flagged").alias("f")).first()
+    assert (s.c, s.f) == (total, flagged)
+    stream_verdicts = streams.score_feed_stream(spark, sf001)
+    cols = ["comment_id", "author_id", "posted_at", "normal_probability", "hate_probability", "label"]
+    assert sorted(stream_verdicts.select(*cols).collect()) == sorted(verdicts.select(*cols).collect())
+
+
+def test_latency_percentiles_are_within_rank_tolerance(spark, sf001):
+    from textmod.plans import service
+
+    log = spark.read.parquet(f"{sf001}/request_log.parquet").dropDuplicates(["log_id"])
+    ok = log.where("path = '/api/v1/predict' AND status = 200 AND latency_ms IS NOT NULL")
+    by_hour = {}
+    for r in ok.select(F.date_trunc("hour", "ts").alias("h"), "latency_ms").collect():
+        by_hour.setdefault(r.h, []).append(r.latency_ms)
+    got = service.approx_latency_percentiles(spark, sf001).collect()
+    assert {r.hour_start for r in got} == set(by_hour)
+    for r in got:
+        values = sorted(by_hour[r.hour_start])
+        n = len(values)
+        assert r.calls == n
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n

@@ -116,3 +116,20 @@ def test_label_index_ties_by_text_and_frequency(spark):
         df = spark.createDataFrame([(v,) for v in labels], "label int")
         got = sorted(features.index_labels(df, "label").collect(), key=lambda r: r.label_index)
         assert [r.label for r in got] == order
+
+
+def test_random_texts_tokenize_and_normalize_like_plain_python(spark):
+    import random
+    import re
+
+    rng = random.Random(17)
+    alphabet = ["a", "B", "é", "İ", "Σ", "ς", ",", "!", " ", " ", "\t", "\n", "\r", "\x0b", "\x0c", "\xa0", "😂"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    out = Tokenizer(inputCol="t", outputCol="w").transform(df).select(
+        "id", "w", tokens("t").alias("e"), normalized_text("t").alias("n")
+    )
+    for r in out.collect():
+        assert r.w == r.e, repr(texts[r.id])
+        expected = re.sub("[ \t\n\x0b\x0c\r\xa0]+", " ", texts[r.id].lower()).strip(" ")
+        assert r.n == expected, repr(texts[r.id])
