@@ -133,3 +133,10 @@ def test_random_texts_tokenize_and_normalize_like_plain_python(spark):
         assert r.w == r.e, repr(texts[r.id])
         expected = re.sub("[ \t\n\x0b\x0c\r\xa0]+", " ", texts[r.id].lower()).strip(" ")
         assert r.n == expected, repr(texts[r.id])
+
+
+def test_blank_text_excludes_vertical_tab(spark):
+    from textmod.functions.text import is_blank
+
+    df = spark.createDataFrame([("",), (" \t\r\n\f\xa0",), ("\x0b",), ("a",), (None,)], "t string")
+    assert [r.b for r in df.select(is_blank("t").alias("b")).collect()] == [True, True, False, False, False]

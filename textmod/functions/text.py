@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SPLIT_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 # Characters collapsed when texts are compared up to case and spacing.
 SPACING_CLASS = "[ \\t\\n\\x0B\\f\\r\\u00A0]+"
+# Characters a blank text may consist of: spaces, tabs, line breaks, form feeds, no-break spaces.
+BLANK_CLASS = "[ \\t\\n\\r\\f\\u00A0]+"
 STOP_WORDS_LOCALE = "en_US"
 
 
@@ -63,6 +65,6 @@ def normalized_text(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """Non-null text that is empty or holds only whitespace or no-break spaces."""
+    """Non-null text that is empty or holds only spaces, tabs, line breaks, form feeds or no-break spaces."""
     c = as_col(text)
-    return c.isNotNull() & (F.length(F.regexp_replace(c, SPACING_CLASS, "")) == 0)
+    return c.isNotNull() & (F.length(F.regexp_replace(c, BLANK_CLASS, "")) == 0)

@@ -3,7 +3,7 @@ t AS (SELECT label, content, CASE WHEN content IS NOT NULL THEN {{tokens}} END A
 SELECT label,
        count(*) AS rows,
        count(*) FILTER (WHERE content IS NULL) AS null_content,
-       count(*) FILTER (WHERE content IS NOT NULL AND regexp_matches(content, '^[ \t\n\x0B\f\r\xA0]*$')) AS blank_content,
+       count(*) FILTER (WHERE content IS NOT NULL AND regexp_matches(content, '^[ \t\n\f\r\xA0]*$')) AS blank_content,
        avg(len(tokens)) AS avg_tokens,
        max(len(tokens))::BIGINT AS max_tokens,
        count(*) FILTER (WHERE list_contains(tokens, '')) AS empty_token_rows
