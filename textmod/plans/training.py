@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from textmod.operators import metrics
 from textmod.operators import model as clf
+from textmod.functions.numeric import split_side
 from textmod.operators.datasets import split_parts
 from textmod.operators.runs import FINISHED, SLOT_HOURS, latest_model_run
 from textmod.session import workspace_path
@@ -108,7 +109,8 @@ def retrain(
     train, test = split_parts(corpus.select(key, text, label), key)
     model = clf.fit_classifier(train, key, text, label, params)
     report = evaluate(model, test, key, text, label)
-    train_rows, test_rows = train.count(), test.count()
+    sides = {r["side"]: r["n"] for r in corpus.groupBy(split_side(key).alias("side")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    train_rows, test_rows = sides.get("train", 0), sides.get("test", 0)
 
     run_id = _new_run_id()
     model_path = f"{models_root.rstrip('/')}/{experiment}/run-{run_id}"
