@@ -137,3 +137,15 @@ def test_traffic_stream_equals_batch_and_ignores_too_late_rows(spark, out_dir):
     first_window = [r for r in spark.read.parquet(sink).collect() if r.window_start.replace(tzinfo=None) == T0.replace(tzinfo=None)]
     assert len(first_window) == 1 and first_window[0].requests == 1
     assert set(closed_before) <= set(spark.read.parquet(sink).collect())
+
+
+def test_stream_table_reads_a_folder_in_bounded_batches(spark, sf001, out_dir):
+    from textmod.sources.tables import stream_table
+
+    src = spark.read.parquet(f"{sf001}/request_log.parquet")
+    src.repartition(5).write.parquet(f"{out_dir}/request_log.parquet")
+    stream = stream_table(spark, out_dir, "request_log", max_files_per_trigger=2)
+    query = stream.writeStream.format("memory").queryName("folder_stream_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_stream_rows").count() == src.count()
+    assert len(query.recentProgress) >= 3
