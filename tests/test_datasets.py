@@ -100,3 +100,16 @@ def test_count_below_is_a_binary_search(spark):
     df = spark.createDataFrame([(v,) for v in range(-1, 18)], "v int").withColumn("b", F.array(*[F.lit(x) for x in bounds]))
     got = {r.v: r.n for r in df.select("v", count_below(F.col("b"), F.col("v"), len(bounds)).alias("n")).collect()}
     assert got == {v: bisect.bisect_left(bounds, v) for v in range(-1, 18)}
+
+
+def test_positions_with_many_groups_use_the_joined_bounds(spark):
+    rng = random.Random(8)
+    rows = [(rng.randrange(10**12), None if i % 97 == 0 else f"g{i % 150}") for i in range(4000)]
+    rows = list({k: (k, g) for k, g in rows}.values())
+    df = spark.createDataFrame(rows, "k bigint, g string")
+    got = {(r.g, r.k): r.position for r in number_within_groups(df, ["k"], ["g"], buckets=5).collect()}
+    expected = {}
+    for g in {g for _, g in rows}:
+        for p, k in enumerate(sorted(k for k, gg in rows if gg == g)):
+            expected[(g, k)] = p
+    assert got == expected

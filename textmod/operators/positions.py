@@ -27,6 +27,8 @@ from textmod.session import workspace_root
 MAX_BROADCAST_OFFSETS = 200_000
 # Largest per-group bounds table (groups) that is broadcast.
 MAX_BROADCAST_GROUPS = 10_000
+# Up to this many groups, the bounds are written into the plan as literals.
+MAX_INLINE_GROUPS = 64
 DEFAULT_BUCKETS = 64
 # Buckets per group; the bucket search is a CASE tree of this size.
 MAX_GROUP_BUCKETS = 256
@@ -91,6 +93,19 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], broadcas
     return left.join(side, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
+def _inline_bounds(rows, group_cols: list[str]) -> Column:
+    """CASE expression giving each row the bounds array of its group (null keys match null)."""
+    expr = None
+    for r in rows:
+        cond = None
+        for g in group_cols:
+            c = F.col(g).eqNullSafe(F.lit(r[g]))
+            cond = c if cond is None else cond & c
+        arr = F.array(*[F.lit(b) for b in r["_bounds"]])
+        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+    return expr
+
+
 def number_within_groups(
     df: DataFrame,
     order_cols: list[str],
@@ -122,13 +137,19 @@ def number_within_groups(
         n = buckets or min(max(DEFAULT_BUCKETS, partitions), MAX_GROUP_BUCKETS)
         probs = [i / n for i in range(1, n)]
         # One row per group holding its n - 1 bucket bounds.
-        bounds = (
-            df.groupBy(*group_cols)
-            .agg(F.percentile_approx(bucket_value, probs, QUANTILE_ACCURACY).alias("_bounds"))
-            .checkpoint(eager=True)
+        bounds = df.groupBy(*group_cols).agg(
+            F.percentile_approx(bucket_value, probs, QUANTILE_ACCURACY).alias("_bounds")
         )
-        n_groups = bounds.count()
-        staged = _null_safe_join(df, bounds, group_cols, n_groups <= MAX_BROADCAST_GROUPS)
+        few = bounds.limit(MAX_INLINE_GROUPS + 1).collect()
+        if len(few) <= MAX_INLINE_GROUPS:
+            # Few groups (classes, dataset names): each row picks its group's
+            # bounds from a literal CASE, with no join.
+            n_groups = len(few)
+            staged = df.withColumn("_bounds", _inline_bounds(few, group_cols))
+        else:
+            bounds = bounds.checkpoint(eager=True)
+            n_groups = bounds.count()
+            staged = _null_safe_join(df, bounds, group_cols, n_groups <= MAX_BROADCAST_GROUPS)
         bucketed = staged.withColumn("_bucket", count_below(F.col("_bounds"), bucket_value, len(probs))).drop("_bounds")
     else:
         n_groups = 1
