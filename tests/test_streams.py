@@ -149,3 +149,15 @@ def test_stream_table_reads_a_folder_in_bounded_batches(spark, sf001, out_dir):
     query.awaitTermination()
     assert spark.table("folder_stream_rows").count() == src.count()
     assert len(query.recentProgress) >= 3
+
+
+def test_traffic_stream_with_no_closed_window_yet(spark, out_dir):
+    src = f"{out_dir}/log"
+    os.makedirs(src)
+    _log_file(f"{src}/part-1.parquet", [(i, T0 + dt.timedelta(minutes=i), 200, 10.0 * i) for i in range(30)])
+    sink, cp = f"{out_dir}/sink", f"{out_dir}/cp"
+    jobs.traffic_metrics_stream(spark.readStream.schema(LOG_SCHEMA).parquet(src), sink, cp)
+    rows = spark.read.schema(LOG_SCHEMA).parquet(src)
+    got = jobs.closed_and_open(spark, sink, cp, rows, "ts", traffic.traffic_metrics, "window_end")
+    assert sorted(got.collect()) == sorted(traffic.traffic_metrics(rows).collect())
+    assert got.count() == 30

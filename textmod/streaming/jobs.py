@@ -140,17 +140,20 @@ def checkpoint_watermark_ms(spark: SparkSession, checkpoint: str) -> int | None:
 
 
 def closed_and_open(spark: SparkSession, sink_path: str, checkpoint: str, batch_rows: DataFrame, ts_col: str,
-                    aggregate, end_col: str) -> DataFrame:
+                    aggregate, end_col: str, max_window: str = "1 day") -> DataFrame:
     """Windows the stream wrote (closed) plus, from a batch aggregate, those still open at its watermark.
 
-    ``aggregate`` turns rows into windows with an end column ``end_col``; it
-    runs only over rows whose window may end after the watermark.
+    ``aggregate`` turns rows into windows (at most ``max_window`` long) with
+    an end column ``end_col``; it runs only over rows whose window may end
+    after the watermark.
     """
     wm = checkpoint_watermark_ms(spark, checkpoint) or 0
     wm_ts = F.timestamp_millis(F.lit(wm))
-    closed = spark.read.parquet(sink_path) if path_exists(spark, sink_path) else None
-    recent = batch_rows.where(F.col(ts_col) >= wm_ts - F.expr("INTERVAL 1 DAY"))
+    recent = batch_rows.where(F.col(ts_col) >= wm_ts - F.expr(f"INTERVAL {max_window}"))
     open_windows = aggregate(recent).where(F.col(end_col) > wm_ts)
-    if closed is None:
+    if not path_exists(spark, sink_path):
         return open_windows
-    return closed.unionByName(open_windows.select(*closed.columns))
+    # The sink holds rows of the same aggregate; its schema is given so that a
+    # sink with no committed file yet reads as empty.
+    closed = spark.read.schema(open_windows.schema).parquet(sink_path)
+    return closed.unionByName(open_windows)
