@@ -44,7 +44,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, state_dir: str |
         stream_table(spark, tables_dir, SCORE_REQUESTS, FILES_PER_TRIGGER), model,
         f"{base}/responses", f"{base}/rejected", f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/responses").select(*jobs.RESPONSE_COLUMNS)
+    return jobs.read_sink(spark, f"{base}/responses", jobs.RESPONSE_SCHEMA).select(*jobs.RESPONSE_COLUMNS)
 
 
 def score_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     base = _base(spark, tables_dir, "feed_verdicts", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED, FILES_PER_TRIGGER), model, f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink").select(*jobs.FEED_COLUMNS)
+    return jobs.read_sink(spark, f"{base}/sink", jobs.FEED_SCHEMA).select(*jobs.FEED_COLUMNS)
 
 
 def traffic_metrics(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

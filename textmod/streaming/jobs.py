@@ -34,8 +34,20 @@ from textmod.session import path_exists
 from textmod.sources import requests as req
 
 RESPONSE_COLUMNS = ["request_id", "received_at", "text", "normal_probability", "hate_probability", "label"]
+RESPONSE_SCHEMA = ("request_id bigint, received_at timestamp, text string, normal_probability double, "
+                   "hate_probability double, label string")
 REJECT_COLUMNS = ["request_id", "received_at", "client", "body", "reason"]
+REJECT_SCHEMA = "request_id bigint, received_at timestamp, client string, body string, reason string"
 FEED_COLUMNS = ["comment_id", "author_id", "posted_at", "ingested_at", "normal_probability", "hate_probability", "label"]
+FEED_SCHEMA = ("comment_id bigint, author_id bigint, posted_at timestamp, ingested_at timestamp, "
+               "normal_probability double, hate_probability double, label string")
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has committed to ``path`` (empty before its first commit)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run(writer, available_now: bool = True):
