@@ -114,3 +114,9 @@ def test_walking_the_saved_trees_gives_the_same_probabilities(spark, fitted, out
             for i, v in enumerate(leaf_distribution(tree, r.features.toArray())):
                 votes[i] += v
         assert [v / sum(votes) for v in votes] == pytest.approx(r.probability.toArray().tolist(), abs=1e-9)
+
+
+def test_fitting_nothing_fails_clearly(spark):
+    empty = spark.createDataFrame([], "comment_id bigint, content string, label int")
+    with pytest.raises(ValueError, match="no training rows"):
+        clf.fit_classifier(empty, "comment_id", "content", "label", SMALL)

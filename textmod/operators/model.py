@@ -82,6 +82,8 @@ def fit_classifier(train: DataFrame, key: str, text: str, label: str,
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        if prepared.limit(1).count() == 0:
+            raise ValueError("no training rows: the classifier needs labelled comments with text")
         return classifier_pipeline("label", TEXT_COL, params).fit(prepared)
     finally:
         prepared.unpersist()

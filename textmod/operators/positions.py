@@ -141,6 +141,9 @@ def number_within_groups(
             F.percentile_approx(bucket_value, probs, QUANTILE_ACCURACY).alias("_bounds")
         )
         few = bounds.limit(MAX_INLINE_GROUPS + 1).collect()
+        if not few:
+            # No rows at all: nothing to number.
+            return df.withColumn(position_col, F.lit(None).cast("bigint"))
         if len(few) <= MAX_INLINE_GROUPS:
             # Few groups (classes, dataset names): each row picks its group's
             # bounds from a literal CASE, with no join.

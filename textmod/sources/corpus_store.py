@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from textmod.session import path_exists, workspace_root
 
@@ -21,10 +22,11 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored rows, read with the store's schema (a store of no rows has no file to infer it from)."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: str, buckets: int = BUCKETS) -> int:
@@ -36,7 +38,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: str, bucke
     """
     columns = batch.columns
     batch = batch.dropDuplicates([key]).withColumn("_bucket", _bucket(key, buckets))
-    stored = read_store(spark, path, columns + ["_bucket"])
+    stored = read_store(spark, path, batch.schema)
     if stored is None:
         batch.write.partitionBy("_bucket").parquet(path)
         return -1
@@ -61,6 +63,8 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: str, bucke
     return rewritten.count()
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """The stored corpus without its bucket column."""
-    return spark.read.parquet(path).drop("_bucket")
+def read_corpus(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The stored corpus (columns of ``schema``) without its bucket column."""
+    fields = spark.createDataFrame([], schema).schema
+    full = StructType([*fields.fields, StructField("_bucket", IntegerType())])
+    return spark.read.schema(full).parquet(path).drop("_bucket")
