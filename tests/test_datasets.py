@@ -113,3 +113,14 @@ def test_positions_with_many_groups_use_the_joined_bounds(spark):
         for p, k in enumerate(sorted(k for k, gg in rows if gg == g)):
             expected[(g, k)] = p
     assert got == expected
+
+
+def test_keyless_split_ignores_partitioning_and_keeps_copies_together(spark):
+    rows = [(f"text {i % 700}", i % 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "content string, label int")
+    a = datasets.keyless_split(df.repartition(3)).groupBy("content", "label").agg(F.collect_set("split").alias("s"))
+    assert a.where(F.size("s") > 1).count() == 0
+    b = {tuple(r[:2]): r.split for r in datasets.keyless_split(df.repartition(9)).collect()}
+    assert {tuple(r[:2]): r.s[0] for r in a.collect()} == b
+    share = sum(v == "train" for v in b.values()) / len(b)
+    assert 0.7 < share < 0.9

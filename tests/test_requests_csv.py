@@ -50,3 +50,11 @@ def test_csv_round_trip_keeps_text_byte_for_byte(spark, out_dir):
     write_csv(df.repartition(3), path)
     back = read_csv(spark, path, "comment_id bigint, Content string, Label int")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_without_schema_infers_types(spark, out_dir):
+    df = spark.createDataFrame([(1, "a, b", 0), (2, "x\ny", 1)], "comment_id bigint, Content string, Label int")
+    write_csv(df, f"{out_dir}/inferred")
+    back = read_csv(spark, f"{out_dir}/inferred")
+    assert dict(back.dtypes) == {"comment_id": "int", "Content": "string", "Label": "int"}
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a, b", 0), (2, "x\ny", 1)]

@@ -93,6 +93,17 @@ def train_test_split(df: DataFrame, key: str, seed: int = 42, train_percent: int
     return df.withColumn(side_col, split_side(key, seed, train_percent))
 
 
+def keyless_split(df: DataFrame, seed: int = 42, train_percent: int = 80, side_col: str = "split") -> DataFrame:
+    """Tag rows 'train' or 'test' for input without a key: a seeded hash of the whole row.
+
+    Unlike ``randomSplit`` the side depends only on the row's values, so it
+    is the same whatever the partitioning, and repeated rows share a side.
+    """
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    side = F.when(F.pmod(row_hash, F.lit(100)) < train_percent, F.lit("train")).otherwise(F.lit("test"))
+    return df.withColumn(side_col, side)
+
+
 def split_parts(df: DataFrame, key: str, seed: int = 42, train_percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """The train and test parts of a key-hash split."""
     side = split_side(key, seed, train_percent)

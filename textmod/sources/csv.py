@@ -31,21 +31,18 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headed CSV with an explicit schema; quoted fields may span lines.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read headed CSV; quoted fields may span lines.
 
-    An unquoted empty field reads as null and a quoted empty field ("") as
-    the empty string.
+    With ``schema`` the types are fixed up front; without it they are inferred
+    from the data, which costs an extra pass over the files.  An unquoted empty
+    field reads as null and a quoted empty field ("") as the empty string.
     """
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = _EMPTY_MARK
-    df = (
-        spark.read.options(**opts)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**opts).option("multiLine", "true").option("mode", "FAILFAST")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
