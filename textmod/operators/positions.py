@@ -160,9 +160,8 @@ def number_within_groups(
         bucketed = with_buckets(df, bucket_value, quantile_bounds(df, bucket_value, n))
     keys = [*group_cols, "_bucket"]
 
-    # At most groups x buckets rows; materialised once so the offsets read
-    # this small table instead of the input again.
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
+    # At most groups x buckets rows, built in the numbering job itself.
+    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     below = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_rows").over(below), F.lit(0)).alias("_offset"))
     small = n_groups * n <= MAX_BROADCAST_OFFSETS
