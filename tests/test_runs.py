@@ -74,3 +74,16 @@ def test_retrain_runs_once_per_slot(spark, out_dir):
     assert second == []
     history = read_runs(spark, f"{out_dir}/runs").collect()
     assert len(history) == 1 and history[0].model_path == first[0].model_path
+
+
+def test_retrain_on_a_balanced_cut(spark, out_dir):
+    # Made-up labelled comments, one class three times the other.
+    rows = [(i, ("awful stupid" if i % 4 == 0 else "lovely kind") + f" w{i % 7}", int(i % 4 == 0)) for i in range(400)]
+    corpus = spark.createDataFrame(rows, "comment_id bigint, content string, label int")
+    params = training.clf.ForestParams(num_trees=5, max_depth=3)
+    as_of = dt.datetime(2026, 4, 2, 1, 0, tzinfo=UTC)
+    out = training.retrain(spark, corpus, f"{out_dir}/runs", f"{out_dir}/models", as_of, "exp", params,
+                           train_cut=(0, 30)).first()
+    assert out.train_rows == 60
+    assert out.test_rows == corpus.where(F.col("comment_id") >= 0).transform(
+        lambda d: training.split_parts(d, "comment_id")[1]).count()

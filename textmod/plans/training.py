@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from textmod.operators import metrics
 from textmod.operators import model as clf
 from textmod.functions.numeric import split_side
-from textmod.operators.datasets import split_parts
+from textmod.operators.datasets import class_slice, split_parts
 from textmod.operators.runs import FINISHED, SLOT_HOURS, latest_model_run
 from textmod.session import workspace_path
 from textmod.sources.models import load_model, save_model
@@ -96,8 +96,15 @@ def retrain(
     key: str = KEY,
     text: str = TEXT,
     label: str = LABEL,
+    train_cut: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Run one scheduled retraining; returns the run's row, or no row when the slot is already done."""
+    """Run one scheduled retraining; returns the run's row, or no row when the slot is already done.
+
+    ``train_cut=(a, b)`` fits on positions [a, b) of each class of the
+    training split (by key), a balanced set of bounded size; the forest bins
+    every feature of every training row, so very large corpora train on such
+    a cut.  By default the whole training split is used.
+    """
     slot = slot_of(as_of)
     history = read_runs(spark, history_path)
     for runs in [history] + ([known_runs] if known_runs is not None else []):
@@ -107,10 +114,16 @@ def retrain(
 
     started = dt.datetime.now(dt.timezone.utc)
     train, test = split_parts(corpus.select(key, text, label), key)
+    if train_cut is not None:
+        train = class_slice(train, label, key, *train_cut).select(key, text, label)
     model = clf.fit_classifier(train, key, text, label, params)
     report = evaluate(model, test, key, text, label)
-    sides = {r["side"]: r["n"] for r in corpus.groupBy(split_side(key).alias("side")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    train_rows, test_rows = sides.get("train", 0), sides.get("test", 0)
+    if train_cut is None:
+        sides = corpus.groupBy(split_side(key).alias("side")).agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = {r["side"]: r["n"] for r in sides}
+        train_rows, test_rows = counts.get("train", 0), counts.get("test", 0)
+    else:
+        train_rows, test_rows = train.count(), test.count()
 
     run_id = _new_run_id()
     model_path = f"{models_root.rstrip('/')}/{experiment}/run-{run_id}"
