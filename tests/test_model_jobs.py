@@ -80,3 +80,20 @@ def test_latency_percentiles_are_within_rank_tolerance(spark, sf001):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_feed_score_drift_agrees_with_the_verdicts(spark, sf001):
+    from textmod.functions.timeparts import utc_date
+
+    drift = {r.day: r for r in scoring.feed_score_drift(spark, sf001).collect()}
+    verdicts = scoring.score_comment_feed(spark, sf001)
+    per_day = verdicts.groupBy(utc_date("posted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == "Toxic comment").cast("double")).alias("share")
+    ).collect()
+    assert {r.day for r in per_day} == set(drift)
+    for r in per_day:
+        d = drift[r.day]
+        assert d.comments == r.n
+        assert d.flagged_share == pytest.approx(r.share, abs=1e-12)
+        assert 0.0 <= d.p50_hate_probability <= d.p90_hate_probability <= 1.0
+        assert 0.0 <= d.mean_hate_probability <= 1.0
