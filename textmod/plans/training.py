@@ -162,7 +162,8 @@ def score_text(spark: SparkSession, model: PipelineModel, text: str) -> DataFram
 
 def source_id(tables_dir: str) -> str:
     """A short stable name for a tables folder, used to keep its models and outputs apart."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    name = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
 
 def serving_store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
