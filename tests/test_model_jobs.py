@@ -97,3 +97,23 @@ def test_feed_score_drift_agrees_with_the_verdicts(spark, sf001):
         assert d.flagged_share == pytest.approx(r.share, abs=1e-12)
         assert 0.0 <= d.p50_hate_probability <= d.p90_hate_probability <= 1.0
         assert 0.0 <= d.mean_hate_probability <= 1.0
+
+
+def test_feed_is_scored_once_per_model_and_snapshot(spark, data_root, out_dir):
+    from textmod.plans.scoring import scored_feed
+
+    # A private copy of the small tables, so that a changed feed can be tried.
+    src = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{src}/labelled_comments.parquet").write.parquet(f"{out_dir}/labelled_comments.parquet")
+    feed = spark.read.parquet(f"{src}/comment_feed.parquet")
+    feed.write.parquet(f"{out_dir}/comment_feed.parquet")
+    first = scored_feed(spark, out_dir)
+    again = scored_feed(spark, out_dir)
+    assert first.inputFiles() and first.inputFiles() == again.inputFiles()
+    extra = feed.where("content IS NOT NULL").dropDuplicates(["comment_id"]).limit(5)
+    extra.withColumn("comment_id", F.col("comment_id") + 10**9).write.mode("append").parquet(
+        f"{out_dir}/comment_feed.parquet"
+    )
+    changed = scored_feed(spark, out_dir)
+    assert set(changed.inputFiles()).isdisjoint(first.inputFiles())
+    assert changed.count() == first.count() + 5

@@ -1,13 +1,17 @@
 """Batch scoring jobs: the comment feed and stored scoring requests.
 
 Scorers load the serving model once (see ``training.serving_model``) and
-score one row per comment or request.  Results are written to tables under the
-library's shared folder and read back, so that what a job returns is what it
-stored.
+score one row per comment or request.  Feed scores are stored once per model
+and feed snapshot and every feed report reads them.  Results are written to
+tables under the library's shared folder and read back, so that what a job
+returns is what it stored.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +20,11 @@ from textmod.functions.timeparts import utc_date
 from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
 from textmod.operators import quality
-from textmod.plans.training import serving_model, source_id
-from textmod.session import fresh_path, workspace_path
+from textmod.plans.training import serving_model, serving_model_path, source_id
+from textmod.session import files_fingerprint, fresh_path, path_exists, workspace_path
 from textmod.sources import requests as req
-from textmod.sources.tables import COMMENT_FEED, SCORE_REQUESTS, distinct_by_key, feed_comments, read_table
+from textmod.sources.models import load_model
+from textmod.sources.tables import COMMENT_FEED, SCORE_REQUESTS, distinct_by_key, feed_comments, read_table, table_path
 
 VERDICT_COLUMNS = ["comment_id", "author_id", "posted_at", "normal_probability", "hate_probability", "label"]
 
@@ -51,14 +56,45 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_comment_feed(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Score every feed comment with the serving model into a day-partitioned verdict table."""
-    model = serving_model(spark, tables_dir)
     path = out_path or workspace_path(spark, "feed_verdicts", source_id(tables_dir))
-    write_verdicts(feed_verdicts(model, _feed(spark, tables_dir)), path)
+    write_verdicts(clf.verdict(scored_feed(spark, tables_dir)).select(*VERDICT_COLUMNS), path)
     return spark.read.parquet(path).select(*VERDICT_COLUMNS)
 
 
+SCORED_FEED_SCHEMA = (
+    "comment_id bigint, author_id bigint, posted_at timestamp, normal_probability double, hate_probability double"
+)
+
+
+def scored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded probabilities of every feed comment by the serving model, scored once per snapshot.
+
+    The scores are stored under a name made of the model's path and a
+    fingerprint of the feed's files, so every report over the same feed and
+    model reads them instead of running the forest again; a new model or a
+    changed feed gets a new table.  While another run is still writing that
+    table, this run scores in memory instead.
+    """
+    model_path = serving_model_path(spark, tables_dir)
+    snapshot = files_fingerprint(spark, table_path(tables_dir, COMMENT_FEED))
+    digest = hashlib.sha1(f"{model_path}\n{snapshot}".encode("utf-8")).hexdigest()[:20]
+    path = workspace_path(spark, "feed_scores", source_id(tables_dir), digest)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(SCORED_FEED_SCHEMA).parquet(path)
+    scores = score_feed(load_model(model_path), _feed(spark, tables_dir)).select(
+        "comment_id", "author_id", "posted_at", "normal_probability", "hate_probability"
+    )
+    if path_exists(spark, path):
+        return scores
+    try:
+        scores.write.mode("errorifexists").parquet(path)
+    except AnalysisException:
+        return scores
+    return spark.read.schema(SCORED_FEED_SCHEMA).parquet(path)
+
+
 def _scored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_feed(serving_model(spark, tables_dir), _feed(spark, tables_dir))
+    return scored_feed(spark, tables_dir)
 
 
 def author_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    It changes whenever a file is added, replaced or removed, so results
+    derived from a table can be reused exactly while the table is unchanged.
+    One recursive listing, as a scan of the table makes anyway.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
