@@ -57,12 +57,6 @@ def retrain_interval_status(runs: DataFrame, slot_hours: int = SLOT_HOURS) -> Da
                          state.alias("state"))
 
 
-def slot_start(ts_col, slot_hours: int = SLOT_HOURS):
-    """Start of the UTC schedule slot (00, 06, 12, 18 h for 6-hour slots) holding a timestamp."""
-    secs = F.unix_seconds(ts_col)
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(slot_hours * 3600)))
-
-
 def retrain_gain(runs: DataFrame) -> DataFrame:
     """Per experiment, how each hold-out metric changed from the previous finished run.
 
