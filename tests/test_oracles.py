@@ -47,6 +47,7 @@ JOBS = {
     "best_model_run": service.best_model_run,
     "retrain_interval_status": service.retrain_interval_status,
     "retrain_gain": service.retrain_gain,
+    "pod_error_rate": service.pod_error_rate,
     "traffic_metrics": streams.traffic_metrics,
 }
 

@@ -92,3 +92,17 @@ def request_log_reconciliation(parsed: DataFrame, log: DataFrame) -> DataFrame:
     )
     return joined.select("request_id", "valid", lines.alias("log_lines"), st.alias("logged_status"),
                          mismatch.alias("mismatch"))
+
+
+def pod_error_rate(log: DataFrame) -> DataFrame:
+    """Per serving replica and UTC hour: calls, server errors (5xx), timeouts (504) and the error share."""
+    status = F.col("status")
+    return (
+        log.groupBy("pod", utc_hour("ts").alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(status >= 500).alias("server_errors"),
+            F.count_if(status == 504).alias("timeouts"),
+        )
+        .withColumn("error_share", F.col("server_errors") / F.col("calls"))
+    )

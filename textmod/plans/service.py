@@ -88,3 +88,8 @@ def retrain_interval_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retrain_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each hold-out metric between consecutive finished runs, per experiment."""
     return runs.retrain_gain(_runs(spark, tables_dir))
+
+
+def pod_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, server errors and timeouts per serving replica and hour."""
+    return traffic.pod_error_rate(_log(spark, tables_dir))
