@@ -58,3 +58,28 @@ def test_csv_without_schema_infers_types(spark, out_dir):
     back = read_csv(spark, f"{out_dir}/inferred")
     assert dict(back.dtypes) == {"comment_id": "int", "Content": "string", "Label": "int"}
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a, b", 0), (2, "x\ny", 1)]
+
+
+def test_reconciliation_flags_unlogged_and_unexpected_statuses(spark):
+    import datetime as dt
+
+    from textmod.operators.traffic import request_log_reconciliation
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0)
+    parsed = spark.createDataFrame(
+        [(1, True), (2, True), (3, False), (4, False), (5, True)], "request_id bigint, valid boolean"
+    )
+    log = spark.createDataFrame(
+        [
+            (10, 1, t0, 200),
+            (11, 2, t0, 500),
+            (12, 2, t0, 422),  # same time as log 11: the larger log_id wins
+            (13, 3, t0, 200),
+            (14, 4, t0, 422),
+            (15, None, t0, 200),  # a probe call, never matched
+        ],
+        "log_id bigint, request_id bigint, ts timestamp, status int",
+    )
+    got = {r.request_id: (r.log_lines, r.logged_status, r.mismatch)
+           for r in request_log_reconciliation(parsed, log).collect()}
+    assert got == {1: (1, 200, False), 2: (2, 422, True), 3: (1, 200, True), 4: (1, 422, False), 5: (0, None, True)}
