@@ -83,3 +83,31 @@ def test_reconciliation_flags_unlogged_and_unexpected_statuses(spark):
     got = {r.request_id: (r.log_lines, r.logged_status, r.mismatch)
            for r in request_log_reconciliation(parsed, log).collect()}
     assert got == {1: (1, 200, False), 2: (2, 422, True), 3: (1, 200, True), 4: (1, 422, False), 5: (0, None, True)}
+
+
+def test_traffic_windows_and_latency_bounds(spark):
+    import datetime as dt
+
+    from textmod.operators.traffic import traffic_metrics
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
+    rows = [
+        (t0 + dt.timedelta(seconds=1), 200, 100.0),
+        (t0 + dt.timedelta(seconds=59), 200, 100.5),
+        (t0 + dt.timedelta(seconds=30), 200, None),
+        (t0 + dt.timedelta(seconds=60), 200, 5000.0),
+        (t0 + dt.timedelta(seconds=61), 504, None),
+    ]
+    log = spark.createDataFrame(
+        [(t, "POST", "/api/v1/predict", s, lat) for t, s, lat in rows],
+        "ts timestamp, method string, path string, status int, latency_ms double",
+    )
+    got = {(r.window_start, r.status): r for r in traffic_metrics(log).collect()}
+    first = got[(t0, 200)]
+    assert (first.requests, first.latency_count, first.latency_sum_ms) == (3, 2, 200.5)
+    assert (first.latency_le_100ms, first.latency_le_500ms, first.latency_le_5000ms) == (1, 2, 2)
+    second = got[(t0 + dt.timedelta(minutes=1), 200)]
+    assert (second.latency_le_1000ms, second.latency_le_5000ms) == (0, 1)
+    timeout = got[(t0 + dt.timedelta(minutes=1), 504)]
+    assert (timeout.requests, timeout.latency_count, timeout.latency_sum_ms, timeout.latency_le_5000ms) == (1, 0, 0.0, 0)
+    assert first.window_end == t0 + dt.timedelta(minutes=1)
