@@ -28,3 +28,19 @@ def test_repeated_texts_need_five_comment_ids(spark):
     feed = feed_comments(spark.createDataFrame(rows, FEED))
     got = [tuple(r) for r in repeated_feed_texts(feed).collect()]
     assert got == [("", 5, 2, T0, T0 + dt.timedelta(minutes=4))]
+
+
+def test_text_keyed_split_keeps_copies_together_and_leakage_finds_straddlers(spark):
+    from pyspark.sql import functions as F
+
+    from textmod.operators.quality import split_leakage, text_keyed_split
+
+    variants = ["Shut up", "shut  up", " SHUT\tup\n", "shut\xa0up"]
+    rows = [(i, variants[i % 4] + ("" if i < 400 else f" {i}"), i % 2) for i in range(800)]
+    corpus = spark.createDataFrame(rows, "comment_id bigint, content string, label int")
+    sides = text_keyed_split(corpus).join(corpus, "comment_id")
+    copies = sides.where(F.col("comment_id") < 400).select("split").distinct().count()
+    assert copies == 1
+    leaked = {r.normalized_text: (r.train_rows, r.test_rows) for r in split_leakage(corpus).collect()}
+    assert "shut up" in leaked and sum(leaked["shut up"]) == 400
+    assert all(t == "shut up" for t in leaked)
