@@ -3,7 +3,7 @@
 ``row_number().over(Window.partitionBy(label).orderBy(key))`` runs one task
 per label, so a binary label puts the whole corpus through two tasks.  Here
 the order key is cut into quantile buckets whose bounds are computed once (per
-group, a small table; or one list on the driver) and applied by binary search,
+group, a small table; or one list on the Spark driver) and applied by binary search,
 so every row's bucket is a pure function of its key.  Rows are numbered by a
 window within each (group, bucket) and shifted by the row counts of the lower
 buckets of the same group.  Those counts form a table of at most
