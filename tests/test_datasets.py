@@ -124,3 +124,11 @@ def test_keyless_split_ignores_partitioning_and_keeps_copies_together(spark):
     assert {tuple(r[:2]): r.s[0] for r in a.collect()} == b
     share = sum(v == "train" for v in b.values()) / len(b)
     assert 0.7 < share < 0.9
+
+
+def test_global_positions_put_null_order_values_first(spark):
+    rows = [(None, i) for i in range(5)] + [(float(v), 100 + v) for v in range(300)]
+    df = spark.createDataFrame(rows, "v double, k bigint")
+    got = {r.k: r.position for r in number_within_groups(df.repartition(3), ["v", "k"], buckets=6).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0.0, r[1]))
+    assert got == {r[1]: i for i, r in enumerate(order)}

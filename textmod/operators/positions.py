@@ -64,7 +64,9 @@ def with_buckets(df: DataFrame, value: Column, bounds: list, out_col: str = "_bu
     edges = [float("-inf"), *splits, float("inf")]
     staged = df.withColumn("_bucket_value", value.cast("double"))
     out = Bucketizer(splits=edges, inputCol="_bucket_value", outputCol=out_col, handleInvalid="keep").transform(staged)
-    return out.withColumn(out_col, F.col(out_col).cast("int")).drop("_bucket_value")
+    # Nulls sort first, so they belong to the first bucket.
+    bucket = F.when(F.col("_bucket_value").isNull(), F.lit(0)).otherwise(F.col(out_col).cast("int"))
+    return out.withColumn(out_col, bucket).drop("_bucket_value")
 
 
 def count_below(sorted_bounds: Column, value: Column, n: int, lo: int = 0, hi: int | None = None) -> Column:
