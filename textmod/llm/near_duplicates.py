@@ -150,8 +150,10 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
             # To begin with, every document meets only the first of its buckets' pivots.
             pairs = placed.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("first", _draw("first")).alias("b")).where("a <> b")
         else:
+            # Pivots of earlier rounds have met the whole bucket already.
             share = _draw("doc_id") * F.col("size")
-            chosen = placed.where((share < pivots) | (F.col("size") <= pivots)).select(
+            old = (share < done) if done > 1 else F.lit(False)
+            chosen = placed.where(((share < pivots) | (F.col("size") <= pivots)) & ~old).select(
                 "bucket", F.col("doc_id").alias("_pivot"), F.col("root").alias("_root"))
             pairs = placed.join(chosen, "bucket").where("root <> _root").select(
                 F.least("doc_id", "_pivot").alias("a"), F.greatest("doc_id", "_pivot").alias("b")).distinct()
