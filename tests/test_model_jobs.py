@@ -117,3 +117,21 @@ def test_feed_is_scored_once_per_model_and_snapshot(spark, data_root, out_dir):
     changed = scored_feed(spark, out_dir)
     assert set(changed.inputFiles()).isdisjoint(first.inputFiles())
     assert changed.count() == first.count() + 5
+
+
+def test_scorers_use_the_retrained_model_and_only_the_current_feed(spark, data_root, out_dir):
+    tables = f"{out_dir}/tables"
+    for name in ("labelled_comments", "training_runs", "comment_feed"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    feed = spark.read.parquet(f"{tables}/comment_feed.parquet")
+    before = training.serving_model_path(spark, tables)
+    everything = scoring.score_comment_feed(spark, tables).count()
+    run = training.retrain_model(spark, tables).first()
+    assert training.serving_model_path(spark, tables) == run["model_path"] != before
+    report = training.evaluate_saved_model(spark, tables).first()
+    assert report["model_path"] == run["model_path"] and report["rows"] == report["tp"] + report["fp"] + report["fn"] + report["tn"]
+    smaller = feed.where("posted_at < '2026-03-10'").toPandas()
+    spark.createDataFrame(smaller, feed.schema).write.mode("overwrite").parquet(f"{tables}/comment_feed.parquet")
+    left = scoring.score_comment_feed(spark, tables)
+    want = {r.comment_id for r in spark.read.parquet(f"{tables}/comment_feed.parquet").where("content IS NOT NULL").collect()}
+    assert {r.comment_id for r in left.collect()} == want and len(want) < everything

@@ -32,7 +32,7 @@ def tokens(text: Column | str) -> Column:
     lowered = F.lower(as_col(text))
     # Java's split drops trailing empty strings; removing trailing separators
     # first does the same, and whitespace-only text yields no token at all.
-    trimmed = F.regexp_replace(lowered, SPLIT_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, SPLIT_CLASS + "+\\z", "")
     return F.when(
         (F.length(trimmed) == 0) & (F.length(lowered) > 0), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, SPLIT_CLASS, -1))

@@ -65,19 +65,33 @@ def classifier_pipeline(label: str = "label", text: str = TEXT_COL, params: Fore
     )
 
 
+# Bagging depends on the partitioning, so its width belongs to the model and not to the session.
+TRAIN_PARTITIONS = 16
+MAX_ROWS_PER_CLASS = 150_000
+
+
 def fit_classifier(train: DataFrame, key: str, text: str, label: str,
-                   params: ForestParams = ForestParams(), num_partitions: int | None = None) -> PipelineModel:
+                   params: ForestParams = ForestParams(), num_partitions: int = TRAIN_PARTITIONS,
+                   max_per_class: int = MAX_ROWS_PER_CLASS) -> PipelineModel:
     """Fit the pipeline on the training rows only.
 
     Bagging draws per partition, so rows are hash-partitioned on the key into a
     fixed number of partitions and sorted within each: the same rows and
     parameters always give the same forest.  The prepared input is persisted
     for the passes of the fit and released afterwards.
+
+    The forest bins every feature of every row (about 80 KB a row), so a class
+    with more than ``max_per_class`` rows is cut to about that many, chosen by
+    a hash of the key.
     """
-    n = num_partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train.select(key, F.col(text).alias(TEXT_COL), F.col(label).alias("label"))
+    chosen = F.lit(True)
+    for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_per_class).collect():
+        within = F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * max_per_class / r["n"])
+        chosen = F.when(F.col("label").eqNullSafe(F.lit(r["label"])), within).otherwise(chosen)
     prepared = (
-        train.select(key, F.col(text).alias(TEXT_COL), F.col(label).alias("label"))
-        .repartition(n, key)
+        rows.where(chosen)
+        .repartition(num_partitions, key)
         .sortWithinPartitions(key)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -181,7 +195,7 @@ def preview_flagged(df: DataFrame, key: str, predicted: str = "predicted", posit
     return filter_flagged(df, predicted, positive).orderBy(key).limit(n)
 
 
-def feature_importances(model: PipelineModel, corpus: DataFrame, text: str, top: int = 50,
+def feature_importances(model: PipelineModel, corpus: DataFrame, text: str, top: int | None = None,
                         examples: int = 5) -> DataFrame:
     """Hash buckets ranked by forest importance, with the corpus tokens that fall in them.
 
@@ -192,7 +206,7 @@ def feature_importances(model: PipelineModel, corpus: DataFrame, text: str, top:
 
     spark = corpus.sparkSession
     imp = forest(model).featureImportances
-    entries = sorted(zip(imp.indices.tolist(), imp.values.tolist()), key=lambda e: (-e[1], e[0]))[:top]
+    entries = sorted(zip(imp.indices.tolist(), imp.values.tolist()), key=lambda e: (-e[1], e[0]))[:top]  # stored sparse: non-zero only
     ranked = spark.createDataFrame(
         [(i + 1, int(b), float(v)) for i, (b, v) in enumerate(entries)], "rank int, bucket int, importance double"
     )

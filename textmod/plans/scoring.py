@@ -10,8 +10,8 @@ returns is what it stored.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from textmod.functions.timeparts import utc_date
 from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
-from textmod.operators import quality
+from textmod.operators import moderation, quality
 from textmod.plans.training import serving_model, serving_model_path, source_id
-from textmod.session import files_fingerprint, fresh_path, path_exists, workspace_path
+from textmod.session import files_fingerprint, first_match, fresh_path, workspace_path
 from textmod.sources import requests as req
 from textmod.sources.models import load_model
 from textmod.sources.tables import COMMENT_FEED, SCORE_REQUESTS, distinct_by_key, feed_comments, read_table, table_path
 
+VERDICT_SCHEMA = (
+    "comment_id bigint, author_id bigint, posted_at timestamp, "
+    "normal_probability double, hate_probability double, label string"
+)
 VERDICT_COLUMNS = ["comment_id", "author_id", "posted_at", "normal_probability", "hate_probability", "label"]
 
 
@@ -40,11 +44,15 @@ def feed_verdicts(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 def write_verdicts(verdicts: DataFrame, path: str) -> None:
-    """Write verdicts partitioned by UTC day of posting; a rerun replaces the days it covers."""
+    """Write verdicts partitioned by UTC day of posting; a rerun replaces the whole table.
+
+    Rows are gathered by day first, large days split, so that a day has few files.
+    """
     (
         verdicts.withColumn("day", utc_date("posted_at"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day")
         .parquet(path)
     )
@@ -58,7 +66,7 @@ def score_comment_feed(spark: SparkSession, tables_dir: str, out_path: str | Non
     """Score every feed comment with the serving model into a day-partitioned verdict table."""
     path = out_path or workspace_path(spark, "feed_verdicts", source_id(tables_dir))
     write_verdicts(clf.verdict(scored_feed(spark, tables_dir)).select(*VERDICT_COLUMNS), path)
-    return spark.read.parquet(path).select(*VERDICT_COLUMNS)
+    return spark.read.schema(VERDICT_SCHEMA).parquet(path).select(*VERDICT_COLUMNS)
 
 
 SCORED_FEED_SCHEMA = (
@@ -72,44 +80,36 @@ def scored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     The scores are stored under a name made of the model's path and a
     fingerprint of the feed's files, so every report over the same feed and
     model reads them instead of running the forest again; a new model or a
-    changed feed gets a new table.  While another run is still writing that
-    table, this run scores in memory instead.
+    changed feed gets a new table.  Every run that finds no complete table
+    writes one of its own, so a run that broke off does no harm.
     """
     model_path = serving_model_path(spark, tables_dir)
     snapshot = files_fingerprint(spark, table_path(tables_dir, COMMENT_FEED))
     digest = hashlib.sha1(f"{model_path}\n{snapshot}".encode("utf-8")).hexdigest()[:20]
     path = workspace_path(spark, "feed_scores", source_id(tables_dir), digest)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(SCORED_FEED_SCHEMA).parquet(path)
+    if complete := first_match(spark, f"{path}/*/_SUCCESS"):
+        return spark.read.schema(SCORED_FEED_SCHEMA).parquet(complete.rpartition("/")[0])
     scores = score_feed(load_model(model_path), _feed(spark, tables_dir)).select(
         "comment_id", "author_id", "posted_at", "normal_probability", "hate_probability"
     )
-    if path_exists(spark, path):
-        return scores
-    try:
-        scores.write.mode("errorifexists").parquet(path)
-    except AnalysisException:
-        return scores
-    return spark.read.schema(SCORED_FEED_SCHEMA).parquet(path)
-
-
-def _scored_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_feed(spark, tables_dir)
+    own = f"{path}/{uuid.uuid4().hex}"
+    scores.write.parquet(own)
+    return spark.read.schema(SCORED_FEED_SCHEMA).parquet(own)
 
 
 def author_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments and flagged comments per author."""
-    return feed_ops.author_toxicity(_scored_feed(spark, tables_dir))
+    return feed_ops.author_toxicity(scored_feed(spark, tables_dir))
 
 
 def authors_to_block(spark: SparkSession, tables_dir: str, min_flagged: int = 10, min_share: float = 0.5) -> DataFrame:
     """Accounts whose comments are mostly flagged, with at least ``min_flagged`` flags."""
-    return feed_ops.authors_to_block(_scored_feed(spark, tables_dir), min_flagged, min_share)
+    return feed_ops.authors_to_block(scored_feed(spark, tables_dir), min_flagged, min_share)
 
 
 def hourly_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged share of feed comments per posting hour."""
-    return feed_ops.hourly_flag_rate(_scored_feed(spark, tables_dir))
+    return feed_ops.hourly_flag_rate(scored_feed(spark, tables_dir))
 
 
 def comments_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,4 +158,10 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_path: str | N
 
 def feed_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distribution of the serving model's hate probabilities over the feed."""
-    return feed_ops.score_drift(_scored_feed(spark, tables_dir))
+    return feed_ops.score_drift(scored_feed(spark, tables_dir))
+
+
+def flag_precision_by_moderator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of flagged feed comments that moderators confirm, per day and model version."""
+    return moderation.flag_precision(read_table(spark, tables_dir, "feed_verdicts"),
+                                     read_table(spark, tables_dir, "moderator_decisions"))

@@ -3,6 +3,10 @@
 Each job streams a stored table, keeps its checkpoint and sink under
 ``state_dir`` or else the library's shared folder (one set per tables folder,
 so rerunning a job resumes it), and returns what a reader of its output sees.
+
+A run reads all new files as one micro-batch.  Files arrive in an order that
+need not follow event time, so splitting a backlog would move the watermark
+past rows that later files still hold.
 """
 
 from __future__ import annotations
@@ -26,9 +30,6 @@ from textmod.sources.tables import (
 )
 from textmod.streaming import jobs
 
-# A backlog is read in micro-batches of at most this many files, in arrival order.
-FILES_PER_TRIGGER = 256
-
 
 def _base(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
     if state_dir:
@@ -41,7 +42,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     base = _base(spark, tables_dir, "score_requests", state_dir)
     model = serving_model(spark, tables_dir)
     jobs.score_request_stream(
-        stream_table(spark, tables_dir, SCORE_REQUESTS, FILES_PER_TRIGGER), model,
+        stream_table(spark, tables_dir, SCORE_REQUESTS), model,
         f"{base}/responses", f"{base}/rejected", f"{base}/checkpoint",
     )
     return jobs.read_sink(spark, f"{base}/responses", jobs.RESPONSE_SCHEMA).select(*jobs.RESPONSE_COLUMNS)
@@ -51,31 +52,30 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     """Stream the comment feed and append one verdict per new comment; returns the verdict table."""
     base = _base(spark, tables_dir, "feed_verdicts", state_dir)
     model = serving_model(spark, tables_dir)
-    jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED, FILES_PER_TRIGGER), model, f"{base}/sink", f"{base}/checkpoint")
+    jobs.score_feed_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
     return jobs.read_sink(spark, f"{base}/sink", jobs.FEED_SCHEMA).select(*jobs.FEED_COLUMNS)
 
 
 def traffic_metrics(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the access log into per-minute windows; returns closed windows plus those still open."""
     base = _base(spark, tables_dir, "traffic_metrics", state_dir)
-    jobs.traffic_metrics_stream(stream_table(spark, tables_dir, REQUEST_LOG, FILES_PER_TRIGGER), f"{base}/sink", f"{base}/checkpoint")
-    rows = distinct_by_key(read_table(spark, tables_dir, REQUEST_LOG), "log_id")
-    return jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", rows, "ts",
-                                traffic.traffic_metrics, "window_end")
+    jobs.traffic_metrics_stream(stream_table(spark, tables_dir, REQUEST_LOG), f"{base}/sink", f"{base}/checkpoint")
+    return jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", read_table(spark, tables_dir, REQUEST_LOG), "ts",
+                                lambda rows: traffic.traffic_metrics(distinct_by_key(rows, "log_id")), "window_end")
 
 
 def author_flags_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed into per-author hourly comment and flag counts; returns closed and open hours."""
     base = _base(spark, tables_dir, "author_flags", state_dir)
     model = serving_model(spark, tables_dir)
-    jobs.author_flags_stream(stream_table(spark, tables_dir, COMMENT_FEED, FILES_PER_TRIGGER), model, f"{base}/sink", f"{base}/checkpoint")
+    jobs.author_flags_stream(stream_table(spark, tables_dir, COMMENT_FEED), model, f"{base}/sink", f"{base}/checkpoint")
 
     def hourly(rows: DataFrame) -> DataFrame:
-        scored = clf.score(model, rows, "content", keep=["comment_id", "author_id", "posted_at"])
+        scored = clf.score(model, feed_comments(rows), "content", keep=["comment_id", "author_id", "posted_at"])
         return feed_ops.author_hourly_flags(scored).withColumn(
             "hour_end", F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
         ).select("author_id", "hour_start", "hour_end", "comments", "flagged")
 
-    rows = feed_comments(read_table(spark, tables_dir, COMMENT_FEED))
+    rows = read_table(spark, tables_dir, COMMENT_FEED)
     out = jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", rows, "posted_at", hourly, "hour_end")
     return out.select("author_id", "hour_start", "comments", "flagged")

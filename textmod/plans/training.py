@@ -29,6 +29,7 @@ from textmod.operators import model as clf
 from textmod.functions.numeric import split_side
 from textmod.operators.datasets import class_slice, split_parts
 from textmod.operators.runs import FINISHED, SLOT_HOURS, latest_model_run
+from textmod.operators.topk import top_k_per_group
 from textmod.session import workspace_path
 from textmod.sources.models import load_model, save_model
 from textmod.sources.runlog import append_runs, read_runs
@@ -193,16 +194,41 @@ def retrain_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime | Non
     """Scheduled retraining over the stored corpus, skipping slots already done in training_runs.
 
     Without ``as_of`` the job takes the slot after the last scheduled slot
-    recorded in training_runs.  Its own history and models live under the
-    library's shared folder, per tables folder.
+    recorded in training_runs.  The run joins the history that scorers read, so
+    they use the new model from then on.
     """
     known = read_table(spark, tables_dir, TRAINING_RUNS)
     if as_of is None:
         last = known.agg(F.max("interval_start").alias("m")).first()["m"]
         as_of = (last or dt.datetime.now(dt.timezone.utc)) + dt.timedelta(hours=SLOT_HOURS)
-    base = workspace_path(spark, "retrain", source_id(tables_dir))
-    return retrain(spark, corpus_from_tables(spark, tables_dir), f"{base}/runs", f"{base}/models", as_of,
-                   known_runs=known)
+    history_path, models_root = serving_store(spark, tables_dir)
+    return retrain(spark, corpus_from_tables(spark, tables_dir), history_path, models_root, as_of, known_runs=known)
+
+
+def evaluate_saved_model(spark: SparkSession, tables_dir: str, per_class: int = 50_000) -> DataFrame:
+    """Metrics of the serving model on the reserved test set: the first ``per_class`` comments of each label.
+
+    Comments on the training side of the key-hash split are left out, because
+    the model may have been fitted on them.
+    """
+    path = serving_model_path(spark, tables_dir)
+    corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
+    reserved = top_k_per_group(corpus, [LABEL], [F.col(KEY)], per_class, [KEY]).drop("rank")
+    test = reserved.where(split_side(KEY) == "test")
+    scored = clf.score(load_model(path), test, TEXT, keep=[KEY, LABEL]).select(
+        LABEL, "hate_probability", (F.col("hate_probability") > 0.5).cast("int").alias("predicted_label"))
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = metrics.evaluation_report(scored, LABEL, "predicted_label", "hate_probability", 3).first()
+        real, said = F.col(LABEL) == 1, F.col("predicted_label") == 1
+        counts = scored.agg(F.count("*").alias("rows"), F.count_if(real & said).alias("tp"), F.count_if(~real & said).alias("fp"),
+                            F.count_if(real & ~said).alias("fn"), F.count_if(~real & ~said).alias("tn")).first()
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(
+        [(path, *counts, *(report[m] for m in ("f1_score", "precision", "recall", "auc")))],
+        "model_path string, rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+        "f1_score double, precision double, recall double, auc double")
 
 
 def _fit_on_train(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -244,7 +270,7 @@ def score_sample_comment(spark: SparkSession, tables_dir: str, text: str = clf.S
     return score_text(spark, load_model(path, reuse=False), text)
 
 
-def feature_importances(spark: SparkSession, tables_dir: str, top: int = 50) -> DataFrame:
+def feature_importances(spark: SparkSession, tables_dir: str, top: int | None = None) -> DataFrame:
     """Buckets ranked by importance in the serving model, with example corpus tokens."""
     model = serving_model(spark, tables_dir)
     return clf.feature_importances(model, corpus_from_tables(spark, tables_dir), TEXT, top)

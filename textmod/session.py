@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 # Folder picked per application when the setting is absent, so every call agrees.
@@ -60,22 +61,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The first path that matches a glob pattern, on any Hadoop file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+    return found[0].getPath().toString() if found else None
+
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files under ``path`` (names, sizes, modification times).
+    """A digest of the Parquet files under ``path`` (names, sizes, modification times).
 
     It changes whenever a file is added, replaced or removed, so results
     derived from a table can be reused exactly while the table is unchanged.
-    One recursive listing, as a scan of the table makes anyway.
+    The file metadata is gathered by Spark's tasks and reduced to one row; no
+    column is read.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+    of_file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = spark.read.parquet(path).select(*of_file).distinct()
+    digest = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(digest)).first()))

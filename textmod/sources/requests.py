@@ -26,19 +26,21 @@ TEXT_NOT_STRING = "text_not_string"
 def request_fields(body: Column | str) -> tuple[Column, Column]:
     """(text, reason) expressions for a raw body column.
 
-    The body is parsed inside a one-element JSON array, so data after the
-    first JSON value (which a streaming parser would ignore) makes the body
-    invalid.
+    The parser ignores whatever follows the first JSON value.  So the body is
+    parsed inside an array that ends with a marker made from the body's hash:
+    only a body that is exactly one value leaves the marker in second and last
+    place.
     """
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit("\n]")))
+    marker = F.concat(F.lit("end "), F.xxhash64(b).cast("string"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit('\n,"'), marker, F.lit('"]')))
     value = F.try_variant_get(wrapped, "$[0]", "variant")
-    extra = F.try_variant_get(wrapped, "$[1]", "variant")
+    whole = F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(marker) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     is_object = b.rlike("^[ \\t\\n\\r]*\\{")
     member = F.try_variant_get(value, "$.text", "variant")
     member_is_string = F.schema_of_variant(member) == F.lit("STRING")
     reason = (
-        F.when(wrapped.isNull() | value.isNull() | extra.isNotNull(), F.lit(NOT_JSON))
+        F.when(wrapped.isNull() | value.isNull() | ~whole, F.lit(NOT_JSON))
         .when(~is_object, F.lit(NOT_OBJECT))
         .when(member.isNull(), F.lit(MISSING_TEXT))
         .when(~member_is_string, F.lit(TEXT_NOT_STRING))

@@ -59,7 +59,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], RUN_SCHEMA)
-    return spark.read.schema(RUN_SCHEMA).parquet(path)
+    return spark.read.schema(RUN_SCHEMA).parquet(path).select(*RUN_SCHEMA.names)
 
 
 def append_runs(spark: SparkSession, path: str, runs: DataFrame) -> int:
@@ -76,5 +76,7 @@ def append_runs(spark: SparkSession, path: str, runs: DataFrame) -> int:
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        fresh.write.mode("append").partitionBy("experiment").parquet(path)
+        # Folder names cannot hold an empty value, so they carry a prefixed copy of the name.
+        named = fresh.withColumn("experiment_folder", F.concat(F.lit("name-"), F.coalesce("experiment", F.lit(""))))
+        named.write.mode("append").partitionBy("experiment_folder").parquet(path)
     return n

@@ -157,7 +157,8 @@ def closed_and_open(spark: SparkSession, sink_path: str, checkpoint: str, batch_
 
     ``aggregate`` turns rows into windows (at most ``max_window`` long) with
     an end column ``end_col``; it runs only over rows whose window may end
-    after the watermark.
+    after the watermark.  Repeated rows are for ``aggregate`` to drop, so that
+    the time filter comes first and reaches the scan.
     """
     wm = checkpoint_watermark_ms(spark, checkpoint) or 0
     wm_ts = F.timestamp_millis(F.lit(wm))
