@@ -91,6 +91,26 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_a_large_group_of_near_copies_loses_no_link(spark):
+    rng = random.Random(8)
+    base, texts = sentence(rng, 90).split(), []
+    for i in range(150):
+        words = list(base)
+        for _ in range(i % 9):
+            words[rng.randrange(90)] = rng.choice("xyz")
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[a:a + 5]) for a in range(86)} for t in texts]
+    root = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(root)) and 1 < len(set(root)) < 150
+
+
 def test_leaks_are_found_with_edits_and_clean_documents_are_not(spark, empty):
     rng = random.Random(2)
     items = [sentence(rng, n) for n in (14, 30, 59)]

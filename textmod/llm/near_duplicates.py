@@ -7,10 +7,10 @@ documents that agree in one of 32 bands share a bucket: two documents with a
 similarity of 0.75 miss each other with a probability of about 5 in a million.
 
 Equal sets are one class from the start.  Within a bucket, documents are not
-compared in all pairs: each is compared with a few pivots, buckets that became
-one component are finished, and the others go on with eight times as many
-pivots until every pair left in different components has been compared.  A
-comparison first estimates the similarity from the registers, corrected for
+compared in all pairs: each is compared with a few pivots, and buckets that
+became one component are finished.  What is left of the large ones is compared
+where two documents of different components share a shingle rare enough for
+the pair to reach the threshold, which loses no link.  A comparison first estimates the similarity from the registers, corrected for
 chance collisions, and then confirms it on the full shingle sets.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -35,7 +35,8 @@ BANDS = 32
 MANTISSA_BITS = 10
 #: Pairs whose estimate lies below this are not confirmed: four standard errors under the threshold.
 LEAST_ESTIMATE = 0.59
-PIVOT_GROWTH = 8
+#: Pivots of a bucket, about; a bucket of up to this many members is compared in all pairs.
+PIVOTS = 8
 # An empty register borrows from the filled one that comes first in its own random order.
 _BORROW = np.argsort(np.random.default_rng(3).random((REGISTERS, REGISTERS)), axis=1).astype(np.uint8)
 
@@ -133,36 +134,71 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their roots, of the buckets that hold more than one component."""
+    placed = members.join(labels, "doc_id")
+    buckets = (placed.groupBy("bucket")
+               .agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("size"),
+                    F.min_by("doc_id", _draw("doc_id")).alias("first"))
+               .where("_low < _high").drop("_low", "_high"))
+    return stored(placed.join(buckets, "bucket"), "open-buckets")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the components that ``links`` connect."""
+    names = labels.select(F.col("doc_id").alias("a"), F.col("root").alias("_a"))
+    named = links.join(names, "a").join(names.toDF("b", "_b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    merged = connected_components(named).toDF("root", "_to")
+    return stored(labels.join(merged, "root", "left").select("doc_id", F.coalesce("_to", "root").alias("root")), "labels")
+
+
+def _rare_shingle_pairs(labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``labels`` (doc_id, root) in different components that can be similar enough.
+
+    With the shingles of every document ordered from rare to common, a match
+    at some position bounds what two documents share: no more than what either
+    has left from there on.  Pairs are made only where that bound allows the
+    threshold, which the first shingle shared by a similar pair always does.
+    Most documents of a shingle belong to one large component by now; they are
+    only looked up by the others, never with each other.
+    """
+    weights = labels.groupBy("root").agg(F.count("*").alias("_n")).select("root", (F.col("_n") + _draw("root")).alias("_weight"))
+    rows = stored(labels.join(weights, "root").join(sets, "doc_id").select(
+        "doc_id", "root", "_weight", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "open-shingles")
+    shared = (rows.groupBy("shingle")
+              .agg(F.count("*").alias("docs"), F.min("root").alias("_low"), F.max("root").alias("_high"),
+                   F.max_by("root", "_weight").alias("main"))
+              .where("docs > 1").select("shingle", "docs", "main", (F.col("_low") < F.col("_high")).alias("mixed")))
+    own = Window.partitionBy("doc_id")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("docs", "shingle")) + 1
+    entries = stored(rows.join(shared, "shingle").withColumn("left", left)
+                     .where(F.col("mixed") & (100 * F.col("left") >= SIMILARITY_PERCENT * F.col("size")))
+                     .select("shingle", "doc_id", "root", "size", "left", "main"), "rare-shingles")
+    a, b = entries.where("root <> main").alias("a"), entries.alias("b")
+    most = F.least("a.left", "b.left")
+    possible = (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & possible)
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
+
+
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(doc_id, root): the component of every document that shares a bucket."""
     labels = sets.select("doc_id", F.col("doc_id").alias("root"))
-    done, pivots = 0, 1
-    while True:
-        placed = members.join(labels, "doc_id")
-        open_ = (placed.groupBy("bucket")
-                 .agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("size"),
-                      F.min_by("doc_id", _draw("doc_id")).alias("first"))
-                 .where((F.col("_low") < F.col("_high")) & (F.col("size") > done)).drop("_low", "_high"))
-        placed = stored(placed.join(open_, "bucket"), "open-buckets")
-        if placed.isEmpty():
-            return labels
-        if not done:
-            # To begin with, every document meets only the first of its buckets' pivots.
-            pairs = placed.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("first", _draw("first")).alias("b")).where("a <> b")
-        else:
-            # Pivots of earlier rounds have met the whole bucket already.
-            share = _draw("doc_id") * F.col("size")
-            old = (share < done) if done > 1 else F.lit(False)
-            chosen = placed.where(((share < pivots) | (F.col("size") <= pivots)) & ~old).select(
-                "bucket", F.col("doc_id").alias("_pivot"), F.col("root").alias("_root"))
-            pairs = placed.join(chosen, "bucket").where("root <> _root").select(
-                F.least("doc_id", "_pivot").alias("a"), F.greatest("doc_id", "_pivot").alias("b")).distinct()
-        links = _confirmed(pairs, sets)
-        names = labels.select(F.col("doc_id").alias("a"), F.col("root").alias("_a"))
-        named = links.join(names, "a").join(names.toDF("b", "_b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-        merged = connected_components(named).toDF("root", "_to")
-        labels = stored(labels.join(merged, "root", "left").select("doc_id", F.coalesce("_to", "root").alias("root")), "labels")
-        done, pivots = (pivots if done else 1), pivots * PIVOT_GROWTH
+    # To begin with, every document meets only the first of its buckets' pivots.
+    placed = _open_buckets(members, labels)
+    pairs = placed.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("first", _draw("first")).alias("b")).where("a <> b")
+    labels = _merged(labels, _confirmed(pairs, sets))
+
+    placed = _open_buckets(members, labels)
+    chosen = placed.where((_draw("doc_id") * F.col("size") < PIVOTS) | (F.col("size") <= PIVOTS)).select(
+        "bucket", F.col("doc_id").alias("_pivot"), F.col("root").alias("_root"))
+    pairs = placed.join(chosen, "bucket").where("root <> _root").select(
+        F.least("doc_id", "_pivot").alias("a"), F.greatest("doc_id", "_pivot").alias("b")).distinct()
+    labels = _merged(labels, _confirmed(pairs, sets))
+
+    # Buckets of up to PIVOTS members are settled; in larger ones some pairs have not met.
+    rest = _open_buckets(members, labels).where(F.col("size") > PIVOTS).select("doc_id", "root").distinct()
+    return _merged(labels, _confirmed(_rare_shingle_pairs(rest, sets), sets))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
