@@ -7,11 +7,13 @@ documents that agree in one of 32 bands share a bucket: two documents with a
 similarity of 0.75 miss each other with a probability of about 5 in a million.
 
 Equal sets are one class from the start.  Within a bucket, documents are not
-compared in all pairs: each is compared with a few pivots, and buckets that
-became one component are finished.  What is left of the large ones is compared
-where two documents of different components share a shingle rare enough for
-the pair to reach the threshold, which loses no link.  A comparison first estimates the similarity from the registers, corrected for
-chance collisions, and then confirms it on the full shingle sets.
+compared in all pairs: each is first compared with one central document, and
+buckets that became one component are finished.  Small buckets are then
+compared in full, and what is left of the large ones where two documents of
+different components share a shingle rare enough for the pair to reach the
+threshold, which loses no link.  A comparison first estimates the similarity
+from the registers, corrected for chance collisions, and then confirms it on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ BANDS = 32
 MANTISSA_BITS = 10
 #: Pairs whose estimate lies below this are not confirmed: four standard errors under the threshold.
 LEAST_ESTIMATE = 0.59
-#: Pivots of a bucket, about; a bucket of up to this many members is compared in all pairs.
-PIVOTS = 8
+#: Buckets of up to this many members are compared in all pairs.
+SMALL_BUCKET = 8
 # An empty register borrows from the filled one that comes first in its own random order.
 _BORROW = np.argsort(np.random.default_rng(3).random((REGISTERS, REGISTERS)), axis=1).astype(np.uint8)
 
@@ -118,7 +120,7 @@ def estimated_similarity(a, b):
 
 
 def _draw(doc: str) -> Column:
-    """A number from 0 to 1 that decides when a document becomes a pivot."""
+    """A number from 0 to 1 that breaks ties between documents."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("pivot"), F.col(doc)), 11) / F.lit(2.0**53)
 
 
@@ -137,11 +139,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members, with their roots, of the buckets that hold more than one component."""
     placed = members.join(labels, "doc_id")
-    buckets = (placed.groupBy("bucket")
-               .agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("size"),
-                    F.min_by("doc_id", _draw("doc_id")).alias("first"))
-               .where("_low < _high").drop("_low", "_high"))
-    return stored(placed.join(buckets, "bucket"), "open-buckets")
+    open_ = placed.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
+    return stored(placed.join(open_.select("bucket"), "bucket"), "open-buckets")
+
+
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """(a, b): every document with the most central document of its buckets.
+
+    The documents that share the most buckets with others lie in the middle of
+    their group, so that most of a group is linked to one of them.
+    """
+    central = members.groupBy("doc_id").agg((F.sum("size") + _draw("doc_id")).alias("_reach"))
+    pivots = (members.join(central, "doc_id").groupBy("bucket")
+              .agg(F.max_by("doc_id", "_reach").alias("_pivot"), F.max("_reach").alias("_reach")))
+    return (members.join(pivots, "bucket").groupBy(F.col("doc_id").alias("a"))
+            .agg(F.max_by("_pivot", "_reach").alias("b")).where("a <> b"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,21 +195,14 @@ def _rare_shingle_pairs(labels: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(doc_id, root): the component of every document that shares a bucket."""
-    labels = sets.select("doc_id", F.col("doc_id").alias("root"))
-    # To begin with, every document meets only the first of its buckets' pivots.
-    placed = _open_buckets(members, labels)
-    pairs = placed.groupBy(F.col("doc_id").alias("a")).agg(F.min_by("first", _draw("first")).alias("b")).where("a <> b")
-    labels = _merged(labels, _confirmed(pairs, sets))
-
-    placed = _open_buckets(members, labels)
-    chosen = placed.where((_draw("doc_id") * F.col("size") < PIVOTS) | (F.col("size") <= PIVOTS)).select(
-        "bucket", F.col("doc_id").alias("_pivot"), F.col("root").alias("_root"))
-    pairs = placed.join(chosen, "bucket").where("root <> _root").select(
-        F.least("doc_id", "_pivot").alias("a"), F.greatest("doc_id", "_pivot").alias("b")).distinct()
-    labels = _merged(labels, _confirmed(pairs, sets))
-
-    # Buckets of up to PIVOTS members are settled; in larger ones some pairs have not met.
-    rest = _open_buckets(members, labels).where(F.col("size") > PIVOTS).select("doc_id", "root").distinct()
+    labels = _merged(sets.select("doc_id", F.col("doc_id").alias("root")), _confirmed(_pivot_pairs(members), sets))
+
+    small = _open_buckets(members.where(F.col("size") <= SMALL_BUCKET), labels)
+    a, b = small.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("_a")), small.select(
+        "bucket", F.col("doc_id").alias("b"), F.col("root").alias("_b"))
+    labels = _merged(labels, _confirmed(a.join(b, "bucket").where("a < b and _a <> _b").select("a", "b").distinct(), sets))
+
+    rest = _open_buckets(members.where(F.col("size") > SMALL_BUCKET), labels).select("doc_id", "root").distinct()
     return _merged(labels, _confirmed(_rare_shingle_pairs(rest, sets), sets))
 
 
@@ -214,7 +219,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     first = (signed.join(classes, same).where(F.col("doc_id") == F.col("first")).dropDuplicates(["doc_id"])
              .select("doc_id", F.explode("buckets").alias("bucket")))
-    shared = first.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = first.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(first.join(shared, "bucket"), "buckets")
     wanted = members.select("doc_id").distinct()
     sets = stored(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
