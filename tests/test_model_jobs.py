@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmod.operators import metrics
+from textmod.operators.model import ForestParams
 from textmod.plans import scoring, training
+from textmod.sources.csv import write_csv
+from textmod.sources.runlog import read_runs
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +138,26 @@ def test_scorers_use_the_retrained_model_and_only_the_current_feed(spark, data_r
     left = scoring.score_comment_feed(spark, tables)
     want = {r.comment_id for r in spark.read.parquet(f"{tables}/comment_feed.parquet").where("content IS NOT NULL").collect()}
     assert {r.comment_id for r in left.collect()} == want and len(want) < everything
+
+
+def test_training_from_a_keyless_csv(spark, data_root, out_dir):
+    labelled = spark.read.parquet(f"{data_root}/sf0.001/labelled_comments.parquet")
+    write_csv(labelled.select(F.col("content").alias("Content"), F.col("label").alias("Label")), f"{out_dir}/csv")
+    small = ForestParams(num_trees=5, max_depth=4)
+    first, again = (training.train_from_csv(spark, f"{out_dir}/csv", f"{out_dir}/store", small).first() for _ in range(2))
+    assert first.rows == labelled.where("content IS NOT NULL AND label IS NOT NULL").count() == first.train_rows + first.test_rows
+    assert first.test_rows == first.tp + first.fp + first.fn + first.tn
+    assert first[:-1] == again[:-1] and first.model_path != again.model_path
+    logged = read_runs(spark, f"{out_dir}/store/runs").collect()
+    assert {(r.model_path, r.auc, r.num_trees) for r in logged} == {(r.model_path, r.auc, 5) for r in (first, again)}
+
+
+def test_tuning_marks_one_setting_and_leaves_the_serving_history_alone(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    serving = training.serving_model_path(spark, tables)
+    grid = tuple(ForestParams(num_trees=5, max_depth=d) for d in (2, 5))
+    rows = training.tune_forest(spark, tables, grid).collect()
+    assert [(r.num_trees, r.max_depth) for r in rows] == [(5, 2), (5, 5)]
+    chosen, = (r for r in rows if r.chosen)
+    assert chosen.auc == max(r.auc for r in rows)
+    assert training.serving_model_path(spark, tables) == serving

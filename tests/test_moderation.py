@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from textmod.operators.moderation import flag_precision
+from textmod.operators.moderation import flag_precision, verdict_changes
 from textmod.plans import streams
 from textmod.sources.requests import parse_requests
 from textmod.sources.runlog import append_runs, read_runs
@@ -22,6 +22,18 @@ def test_flag_precision_uses_the_latest_ruling(spark):
     assert got == {"v1": (3, 2, 1, 0.5), "v2": (1, 0, 0, None)}
 
 
+def test_verdict_changes_compare_with_the_latest_scored_verdict(spark):
+    at = dt.datetime(2026, 3, 2, 12)
+    verdicts = spark.createDataFrame(
+        [(1, 10, at, "v1", 0.9), (2, 10, at, "v2", 0.5), (3, 10, at + dt.timedelta(1), "v3", None), (4, 11, at, "v1", 0.9),
+         (4, 11, at, "v1", 0.9), (5, 12, at, "v1", 0.2), (6, 13, at, "v1", None)],
+        "verdict_id long, comment_id long, scored_at timestamp, model_version string, hate_probability double")
+    scored = spark.createDataFrame([(10, 0.7), (11, 0.5004), (12, 0.5004), (13, 0.9), (14, 0.9)],
+                                   "comment_id long, hate_probability double")
+    assert {tuple(r) for r in verdict_changes(scored, verdicts).collect()} == {
+        (10, "v2", 0.5, 0.7, "Normal comment", "Toxic comment"), (11, "v1", 0.9, 0.5, "Toxic comment", "Normal comment")}
+
+
 def test_bodies_that_close_the_wrapping_array_are_rejected(spark):
     bad = ['{"text": "x"}]', '{"text": "x"}] junk', '{"text": "x"}],[1', '{"text":"x"}}', '{"text":"x"},"end"]', '{"text":"x"},1']
     rows = spark.createDataFrame([(b,) for b in [*bad, ' {"text": "fine"} ']], "body string")

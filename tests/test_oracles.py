@@ -38,6 +38,7 @@ JOBS = {
     "comments_source": scoring.comments_source,
     "repeated_feed_texts": scoring.repeated_feed_texts,
     "feed_ingest_lag": scoring.feed_ingest_lag,
+    "moderated_corpus": scoring.moderated_corpus,
     "parse_requests": service.parse_requests,
     "rejected_requests": service.rejected_requests,
     "rejections_by_client": service.rejections_by_client,

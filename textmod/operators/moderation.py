@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmod.functions.numeric import round_half_up
 from textmod.functions.timeparts import utc_date
+from textmod.operators.model import NORMAL_LABEL, TOXIC_LABEL, VERDICT_THRESHOLD
 
 
 def latest_rulings(decisions: DataFrame) -> DataFrame:
@@ -22,3 +24,39 @@ def flag_precision(verdicts: DataFrame, decisions: DataFrame, threshold: float =
               .agg(F.count(F.lit(1)).alias("flagged"), F.count("ruling").alias("reviewed"),
                    F.count_if(F.col("ruling") == "toxic").alias("confirmed")))
     return counts.withColumn("precision", F.when(F.col("reviewed") > 0, F.col("confirmed") / F.col("reviewed")))
+
+
+def corpus_with_rulings(corpus: DataFrame, comments: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``corpus`` (comment_id, content, label) plus the feed comments that moderators ruled on.
+
+    A toxic ruling becomes label 1 and a normal one label 0.  Where a comment
+    is in both, the ruling replaces the old row.  ``corpus`` and ``comments``
+    hold one row per comment_id.
+    """
+    ruled = comments.join(latest_rulings(decisions), "comment_id").select(
+        "comment_id", "content", (F.col("ruling") == "toxic").cast("int").alias("label"))
+    kept = corpus.select("comment_id", "content", "label").join(ruled.select("comment_id"), "comment_id", "left_anti")
+    return kept.unionByName(ruled)
+
+
+def live_verdicts(verdicts: DataFrame) -> DataFrame:
+    """(comment_id, model_version, old_hate_probability): the latest verdict on each comment that has a score."""
+    newest = F.max_by(F.struct("model_version", "hate_probability"), F.struct("scored_at", "verdict_id"))
+    return (verdicts.where(F.col("hate_probability").isNotNull()).groupBy("comment_id").agg(newest.alias("_live"))
+            .select("comment_id", "_live.model_version", F.col("_live.hate_probability").alias("old_hate_probability")))
+
+
+def verdict_changes(scored: DataFrame, verdicts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Comments whose live verdict differs from the one that ``scored`` (comment_id, hate_probability) gives.
+
+    The live score is toxic above ``threshold``.  New scores are unrounded and
+    judged as the scoring service does.
+    """
+    def name(toxic):
+        return F.when(toxic, TOXIC_LABEL).otherwise(NORMAL_LABEL)
+
+    both = scored.select("comment_id", "hate_probability").join(live_verdicts(verdicts), "comment_id")
+    return both.select(
+        "comment_id", "model_version", "old_hate_probability", round_half_up("hate_probability").alias("new_hate_probability"),
+        name(F.col("old_hate_probability") > threshold).alias("old_label"),
+        name(F.col("hate_probability") > VERDICT_THRESHOLD).alias("new_label")).where("old_label <> new_label")

@@ -24,7 +24,16 @@ from textmod.plans.training import serving_model, serving_model_path, source_id
 from textmod.session import files_fingerprint, first_match, fresh_path, workspace_path
 from textmod.sources import requests as req
 from textmod.sources.models import load_model
-from textmod.sources.tables import COMMENT_FEED, SCORE_REQUESTS, distinct_by_key, feed_comments, read_table, table_path
+from textmod.sources.tables import (
+    COMMENT_FEED,
+    LABELLED_COMMENTS,
+    SCORE_REQUESTS,
+    corpus_from_tables,
+    distinct_by_key,
+    feed_comments,
+    read_table,
+    table_path,
+)
 
 VERDICT_SCHEMA = (
     "comment_id bigint, author_id bigint, posted_at timestamp, "
@@ -165,3 +174,21 @@ def flag_precision_by_moderator(spark: SparkSession, tables_dir: str) -> DataFra
     """Share of flagged feed comments that moderators confirm, per day and model version."""
     return moderation.flag_precision(read_table(spark, tables_dir, "feed_verdicts"),
                                      read_table(spark, tables_dir, "moderator_decisions"))
+
+
+def verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed comments that the serving model judges differently from the verdict that is live."""
+    return moderation.verdict_changes(scored_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_verdicts"))
+
+
+def moderated_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training corpus with moderators' rulings on feed comments as labels.
+
+    It is written as the labelled comments of a new tables folder (``out_dir``),
+    which the training jobs can read.
+    """
+    path = table_path(out_dir or fresh_path(spark, "moderated", source_id(tables_dir)), LABELLED_COMMENTS)
+    grown = moderation.corpus_with_rulings(corpus_from_tables(spark, tables_dir), _feed(spark, tables_dir),
+                                           read_table(spark, tables_dir, "moderator_decisions"))
+    grown.write.parquet(path)
+    return spark.read.parquet(path)

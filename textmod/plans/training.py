@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from textmod.operators import metrics
 from textmod.operators import model as clf
-from textmod.functions.numeric import split_side
-from textmod.operators.datasets import class_slice, split_parts
+from textmod.functions.numeric import md5_bucket, split_side
+from textmod.operators.datasets import class_slice, drop_nulls, keyless_split, split_parts
 from textmod.operators.runs import FINISHED, SLOT_HOURS, latest_model_run
 from textmod.operators.topk import top_k_per_group
 from textmod.session import workspace_path
+from textmod.sources.csv import read_csv
 from textmod.sources.models import load_model, save_model
-from textmod.sources.runlog import append_runs, read_runs
+from textmod.sources.runlog import RUN_SCHEMA, append_runs, read_runs
 from textmod.sources.tables import TRAINING_RUNS, corpus_from_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -215,20 +216,89 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, per_class: int =
     corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
     reserved = top_k_per_group(corpus, [LABEL], [F.col(KEY)], per_class, [KEY]).drop("rank")
     test = reserved.where(split_side(KEY) == "test")
-    scored = clf.score(load_model(path), test, TEXT, keep=[KEY, LABEL]).select(
-        LABEL, "hate_probability", (F.col("hate_probability") > 0.5).cast("int").alias("predicted_label"))
+    return spark.createDataFrame(
+        [(path, *_judged(load_model(path), test, TEXT, LABEL))],
+        "model_path string, rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+        "f1_score double, precision double, recall double, auc double")
+
+
+def _judged(model: PipelineModel, test: DataFrame, text: str, label: str) -> tuple:
+    """Rows, tp, fp, fn, tn, f1_score, precision, recall and auc of a model, toxic above one half."""
+    scored = clf.score(model, test, text, keep=[label]).select(
+        label, "hate_probability", (F.col("hate_probability") > 0.5).cast("int").alias("predicted_label"))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = metrics.evaluation_report(scored, LABEL, "predicted_label", "hate_probability", 3).first()
-        real, said = F.col(LABEL) == 1, F.col("predicted_label") == 1
-        counts = scored.agg(F.count("*").alias("rows"), F.count_if(real & said).alias("tp"), F.count_if(~real & said).alias("fp"),
-                            F.count_if(real & ~said).alias("fn"), F.count_if(~real & ~said).alias("tn")).first()
+        report = metrics.evaluation_report(scored, label, "predicted_label", "hate_probability", 3).first()
+        real, said = F.col(label) == 1, F.col("predicted_label") == 1
+        counts = scored.agg(F.count("*"), F.count_if(real & said), F.count_if(~real & said),
+                            F.count_if(real & ~said), F.count_if(~real & ~said)).first()
     finally:
         scored.unpersist()
+    return (*counts, *(report[m] for m in ("f1_score", "precision", "recall", "auc")))
+
+
+def train_from_csv(spark: SparkSession, csv_path: str, store: str | None = None,
+                   params: clf.ForestParams = clf.ForestParams()) -> DataFrame:
+    """Train on headed CSV with the columns Content and Label and no key; one row of hold-out results.
+
+    Rows with a null are dropped.  The split depends on a row's values alone,
+    so equal rows share a side.  The model and the run's record are saved
+    under ``store``, apart from the history that scorers read.
+    """
+    store = store or workspace_path(spark, "csv_training")
+    rows = keyless_split(drop_nulls(read_csv(spark, csv_path, "Content string, Label int")))
+    rows = rows.withColumn("row_hash", F.xxhash64("Content", "Label")).persist(StorageLevel.MEMORY_AND_DISK)
+    started, run_id = dt.datetime.now(dt.timezone.utc), _new_run_id()
+    path = f"{store.rstrip('/')}/models/run-{run_id}"
+    try:
+        train = rows.where("split = 'train'")
+        train_rows = train.count()
+        model = clf.fit_classifier(train, "row_hash", "Content", "Label", params)
+        test_rows, *results = _judged(model, rows.where("split = 'test'"), "Content", "Label")
+    finally:
+        rows.unpersist()
+    save_model(model, path)
+    result = spark.createDataFrame(
+        [(train_rows + test_rows, train_rows, test_rows, *results, path)],
+        "rows bigint, train_rows bigint, test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+        "f1_score double, precision double, recall double, auc double, model_path string")
+    record = {"run_id": run_id, "experiment": "csv-training", "started_at": started,
+              "finished_at": dt.datetime.now(dt.timezone.utc), "status": FINISHED, **params.as_dict()}
+    append_runs(spark, f"{store.rstrip('/')}/runs", result.withColumns({k: F.lit(v) for k, v in record.items()}))
+    return result
+
+
+TUNING_GRID = tuple(clf.ForestParams(num_trees=trees, max_depth=depth) for trees in (50, 100) for depth in (10, 15))
+
+
+def tune_forest(spark: SparkSession, tables_dir: str, grid: tuple[clf.ForestParams, ...] = TUNING_GRID) -> DataFrame:
+    """Compare forest settings on a validation part of the training split and mark the best one.
+
+    Each setting is fitted on four fifths of the training split and judged on
+    the rest, so the hold-out stays unseen.  The best has the highest auc, then
+    the highest f1_score, then fewer trees, then smaller depth.  Every setting
+    is logged as a run in a history of its own, which scorers do not read.
+    """
+    corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
+    bucket = md5_bucket(KEY, 42)
+    train, validation = corpus.where(bucket < 64), corpus.where((bucket >= 64) & (bucket < 80))
+    train_rows, validation_rows = train.count(), validation.count()
+    found, runs = [], []
+    for params in grid:
+        started = dt.datetime.now(dt.timezone.utc)
+        report = evaluate(clf.fit_classifier(train, KEY, TEXT, LABEL, params), validation).asDict()
+        found.append((params.num_trees, params.max_depth, train_rows, validation_rows,
+                      *(report[m] for m in ("f1_score", "precision", "recall", "auc"))))
+        runs.append({"run_id": _new_run_id(), "experiment": f"{EXPERIMENT}-tuning", "started_at": started,
+                     "finished_at": dt.datetime.now(dt.timezone.utc), "status": FINISHED, **params.as_dict(), **report,
+                     "train_rows": train_rows, "test_rows": validation_rows})
+    append_runs(spark, workspace_path(spark, "tuning", source_id(tables_dir), "runs"), spark.createDataFrame(
+        [tuple(r.get(f) for f in RUN_SCHEMA.names) for r in runs], RUN_SCHEMA))
+    best = min(found, key=lambda r: (r[7] is None, -(r[7] or 0), -r[4], r[0], r[1]))
     return spark.createDataFrame(
-        [(path, *counts, *(report[m] for m in ("f1_score", "precision", "recall", "auc")))],
-        "model_path string, rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
-        "f1_score double, precision double, recall double, auc double")
+        [(*r, r is best) for r in found],
+        "num_trees int, max_depth int, train_rows bigint, validation_rows bigint, "
+        "f1_score double, precision double, recall double, auc double, chosen boolean")
 
 
 def _fit_on_train(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
