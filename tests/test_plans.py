@@ -39,3 +39,14 @@ def test_class_positions_window_is_split_by_bucket(spark, sf001):
     # the per-bucket counts, a table of at most classes x buckets rows.
     numbering = re.findall(r"Window \[row_number\(\).*?\], \[([^\]]*)\]", plan)
     assert numbering and all("_bucket" in w and "label" in w for w in numbering)
+
+
+def test_token_counts_shuffle_no_row_per_comment_and_token(spark, sf001):
+    plan = _plan(corpus.token_counts_by_class(spark, sf001))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("token" in k for k in keys) and not any("token" in k and "comment_id" in k for k in keys)
+
+
+def test_first_rows_per_class_are_found_without_numbering_the_corpus(spark, sf001):
+    plan = _plan(corpus.union_slices(spark, sf001))
+    assert "WindowGroupLimit" in plan and "percentile" not in plan

@@ -122,18 +122,22 @@ def bucket_collisions(df: DataFrame, text: str, num_features: int = NUM_FEATURES
     )
 
 
-def token_counts_by_class(df: DataFrame, key: str, text: str, label: str, top: int = 100) -> DataFrame:
+def token_counts_by_class(df: DataFrame, text: str, label: str, top: int = 100) -> DataFrame:
     """Most common non-empty filtered tokens per label: documents, occurrences and rank.
 
-    Counts are aggregated per (label, token) with partial aggregation before
-    the shuffle; the aggregated table is ranked in two stages (per token
-    shard, then per label over the shard winners).
+    Every row of ``df`` is one document.  Its tokens are sorted within the row,
+    so that the first of each run of equal tokens counts the document, and one
+    partially aggregated shuffle by (label, token) yields both counts.  The
+    result is ranked in two stages (per token shard, then per label over the
+    shard winners).
     """
-    ft = filtered_tokens(df.select(key, text, label), text, "_ft")
-    exploded = ft.select(key, label, F.explode("_ft").alias("token")).where(F.col("token") != "")
-    per_doc = exploded.groupBy(label, "token", key).agg(F.count(F.lit(1)).alias("_occ"))
-    counts = per_doc.groupBy(label, "token").agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("_occ").alias("occurrences")
+    ft = filtered_tokens(df.select(text, label), text, "_ft")
+    ordered = ft.select(label, F.array_sort("_ft").alias("_sorted"))
+    pairs = F.arrays_zip(F.col("_sorted").alias("token"), F.concat(F.array(F.lit(None)), "_sorted").alias("previous"))
+    exploded = ordered.select(label, F.explode(pairs).alias("_t")).where(F.col("_t.token") != "")
+    first = (~F.col("token").eqNullSafe(F.col("_t.previous"))).cast("long")
+    counts = exploded.select(label, "_t", "_t.token").groupBy(label, "token").agg(
+        F.sum(first).alias("documents"), F.count(F.lit(1)).alias("occurrences")
     )
     order = [F.desc("documents"), F.desc("occurrences"), F.asc("token")]
     ranked = top_k_per_group(counts, [label], order, top, shard_by=["token"])

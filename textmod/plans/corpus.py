@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textmod.operators import datasets, features, quality
 from textmod.operators.datasets import split_parts
+from textmod.operators.topk import top_k_per_group
 from textmod.sources.csv import read_csv, write_csv
 from textmod.sources.tables import (
     LABELLED_COMMENTS,
@@ -57,8 +58,8 @@ def class_slice(spark: SparkSession, tables_dir: str, start: int = 500, stop: in
 
 def union_slices(spark: SparkSession, tables_dir: str, size: int = 500) -> DataFrame:
     """The first ``size`` corpus rows of label 0 followed by those of label 1."""
-    ranked = datasets.class_positions(corpus_from_tables(spark, tables_dir), LABEL, KEY)
-    head = ranked.where(F.col("position") < size).select(KEY, TEXT, LABEL)
+    corpus = corpus_from_tables(spark, tables_dir)
+    head = top_k_per_group(corpus, [LABEL], [F.asc(KEY)], size, shard_by=[KEY]).select(KEY, TEXT, LABEL)
     return datasets.union_slices(head.where(F.col(LABEL) == 0), head.where(F.col(LABEL) == 1))
 
 
@@ -137,7 +138,7 @@ def bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts_by_class(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` most common non-stop-word tokens per label."""
-    return features.token_counts_by_class(corpus_from_tables(spark, tables_dir), KEY, TEXT, LABEL, top)
+    return features.token_counts_by_class(corpus_from_tables(spark, tables_dir), TEXT, LABEL, top)
 
 
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
