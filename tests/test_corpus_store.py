@@ -32,3 +32,16 @@ def test_store_of_no_rows_reads_as_empty(spark, out_dir):
     assert read_corpus(spark, path, SCHEMA).count() == 0
     merge_into(spark, path, spark.createDataFrame([(7, "x", 1)], SCHEMA), "comment_id")
     assert [tuple(r) for r in read_corpus(spark, path, SCHEMA).collect()] == [(7, "x", 1)]
+
+
+def test_a_small_merge_rewrites_only_the_buckets_it_touches(spark, out_dir):
+    path = f"{out_dir}/many_buckets"
+    rows = spark.range(2000).selectExpr("id AS comment_id", "concat('text ', id) AS content", "0 AS label")
+    merge_into(spark, path, rows, "comment_id", rows_per_bucket=50)
+    before = set(_files(path))
+    assert len(before) > 35
+    merge_into(spark, path, spark.createDataFrame([(5, "changed", 1), (9000, "new", 1)], SCHEMA), "comment_id")
+    after = set(_files(path))
+    assert 1 <= len(before - after) <= 2 and len(after - before) <= 2
+    got = {r.comment_id: (r.content, r.label) for r in read_corpus(spark, path, SCHEMA).collect()}
+    assert len(got) == 2001 and got[5] == ("changed", 1) and got[9000] == ("new", 1) and got[6] == ("text 6", 0)
