@@ -1,11 +1,13 @@
 """Laws of the model-backed jobs over the stored tables (sf0.01)."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from textmod.operators import metrics
 from textmod.operators.model import ForestParams
-from textmod.plans import scoring, training
+from textmod.plans import scoring, streams, training
 from textmod.sources.csv import write_csv
 from textmod.sources.runlog import read_runs
 
@@ -161,3 +163,49 @@ def test_tuning_marks_one_setting_and_leaves_the_serving_history_alone(spark, da
     chosen, = (r for r in rows if r.chosen)
     assert chosen.auc == max(r.auc for r in rows)
     assert training.serving_model_path(spark, tables) == serving
+
+
+def test_batch_scores_cover_the_corpus(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    rows = training.score_batch(spark, tables).collect()
+    corpus = spark.read.parquet(f"{tables}/labelled_comments.parquet").where("content IS NOT NULL AND label IS NOT NULL")
+    assert {r.comment_id: r.comment for r in rows} == {r.comment_id: r.content for r in corpus.collect()}
+    assert len(rows) == corpus.select("comment_id").distinct().count()
+    for r in rows:
+        assert sum(r.probability) == pytest.approx(1) and r.predicted_label == int(r.probability[1] > r.probability[0])
+
+
+def test_a_saved_model_scores_as_before(spark, data_root):
+    rows = training.model_save(spark, f"{data_root}/sf0.001").collect()
+    assert rows and all(r.hate_before == r.hate_after for r in rows)
+
+
+def test_the_sample_comment_is_scored_by_the_reloaded_model(spark, data_root):
+    row, = training.score_sample_comment(spark, f"{data_root}/sf0.001", "good morning").collect()
+    assert row.comment == "good morning" and sum(row.probability) == pytest.approx(1)
+
+
+def test_serving_model_reports(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    loaded, = training.model_load(spark, tables).collect()
+    assert loaded.model_path == training.serving_model_path(spark, tables) and set(loaded.labels) == {"0", "1"}
+    ranked = training.feature_importances(spark, tables).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1)) and len({r.bucket for r in ranked}) == len(ranked)
+    values = [r.importance for r in ranked]
+    assert values == sorted(values, reverse=True) and values[-1] > 0 and sum(values) == pytest.approx(1)
+
+
+def test_request_stream_and_batch_score_the_same_requests(spark, data_root, out_dir):
+    tables = f"{data_root}/sf0.001"
+    batch = {r.request_id: json.loads(r.response) for r in scoring.score_requests_batch(spark, tables).collect()}
+    for _ in range(2):  # a restart adds nothing
+        rows = streams.score_request_stream(spark, tables, out_dir).collect()
+        assert len(rows) == len(batch) > 0
+    for r in rows:
+        assert {r.normal_probability, r.hate_probability, r.label} <= _leaves(batch[r.request_id])
+
+
+def _leaves(value) -> set:
+    if isinstance(value, dict | list):
+        return set().union(*map(_leaves, value.values() if isinstance(value, dict) else value))
+    return {value}
