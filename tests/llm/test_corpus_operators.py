@@ -197,3 +197,26 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, empty):
     assert got == {(1, 0), (2, 0), (3, 0)}
     assert {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs).collect()}[2] == "short lines\n"
     assert repeated_lines.repeated_lines(empty).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark, docs):
+    """Every row gets one result, and repeated rows equal ones."""
+    rows = docs.unionAll(docs.where("doc_id > 5")).unionAll(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    once = {r.doc_id: r for r in repeated_passages.repeated_passages(docs).collect()}
+    got = repeated_passages.repeated_passages(rows).collect()
+    assert len(got) == rows.count() and all(r == once[r.doc_id] for r in got if r.doc_id is not None)
+    classes = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    got = near_duplicates.near_duplicate_classes(rows).collect()
+    assert len(got) == rows.count() and all(r == classes[r.doc_id] for r in got if r.doc_id is not None)
+    slots = sharding.with_slots(sharding.shard_of(rows.select("doc_id"), F.col("doc_id"), sharding.PRODUCTION_TREE))
+    for r in slots.groupBy("shard").agg(F.sort_array(F.collect_list("slot")).alias("slots")).collect():
+        assert r.slots == list(range(len(r.slots)))
+
+
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(6)
+    table = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 4)))]
+    repeated = [*table, *table[:20], *table[:20], (None, [1.0, 2.0, 3.0, 4.0])]
+    once, twice = (sorted(neighbours.nearest_neighbours(spark.createDataFrame(t, "vec_id long, embedding array<double>"), "vec_id % 10 = 0").collect())
+                   for t in (table, repeated))
+    assert once == twice and len(once) == 30

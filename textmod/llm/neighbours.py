@@ -128,10 +128,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest other vectors of every query, by cosine.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a SQL condition.
-    Vectors that are null, zero, of another length than most, or hold null or
-    non-finite components take no part.  Ties go to the smaller vec_id.
+    Vectors that are null, zero, of another length than most, without a vec_id,
+    or hold null or non-finite components take no part.  Repeated rows count
+    once, and of several vectors with one vec_id the nearest counts.  Ties go to
+    the smaller vec_id.
     """
-    finite = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)"
+    finite = "vec_id IS NOT NULL AND embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)"
     valid = vectors.where(finite).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     length = valid.agg(F.mode(F.size("embedding"))).first()[0]
     empty = "query_id long, rank int, vec_id long, score double"
@@ -139,8 +141,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], empty)
     valid = valid.where(F.size("embedding") == length)
     within = Window.partitionBy("embedding").orderBy("vec_id")
-    members = stored(valid.withColumn("_n", F.row_number().over(within)).where(F.col("_n") <= NEIGHBOURS + 1)
-                     .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("members"))
+    members = stored(valid.withColumn("_n", F.dense_rank().over(within)).where(F.col("_n") <= NEIGHBOURS + 1)
+                     .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("members"))
                      .withColumn("class_id", F.col("members")[0]), "vector-classes")
     queries = stored(valid.where(is_query).join(members.select("embedding", "class_id"), "embedding")
                      .select(F.col("vec_id").alias("query_id"), "class_id"), "vector-queries")
@@ -161,7 +163,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
     nearest = nearest.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= NEIGHBOURS + 1).drop("_n")
     listed = (nearest.join(members.select("class_id", "members"), "class_id")
               .select(F.col("query_class"), "score", F.explode("members").alias("vec_id")))
-    answers = queries.withColumnRenamed("class_id", "query_class").join(listed, "query_class").where("query_id <> vec_id")
+    answers = (queries.withColumnRenamed("class_id", "query_class").join(listed, "query_class").where("query_id <> vec_id")
+               .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS)
             .select("query_id", "rank", "vec_id", "score"))

@@ -84,7 +84,7 @@ def _likely_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shas, counts, spans = [], [], []
+        whole, shas, counts, spans = [], [], [], []
         for text, starts in zip(utf8(batch["text"]), batch["starts"], strict=True):
             words = text.split()
             change = np.zeros(len(words) + 1, dtype=np.int64)
@@ -95,18 +95,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
             spans.append([{"first": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])])
             counts.append(int(gone.sum()))
+            whole.append(hashlib.sha256(b" ".join(words)).hexdigest())
             shas.append(hashlib.sha256(b" ".join(w for w, g in zip(words, gone) if not g)).hexdigest())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(shas), pa.array(spans, _SPAN)],
-                                         ["doc_id", "n_removed", "kept_sha256", "removed"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(whole), pa.array(counts, pa.int64()), pa.array(shas), pa.array(spans, _SPAN)],
+            ["doc_id", "words_sha256", "n_removed", "kept_sha256", "removed"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """What to remove from every document (doc_id, text); doc_id is unique.
+    """What to remove from every document (doc_id, text), one row for each of theirs.
 
     ``removed`` lists the runs of words (first, end) covered by a window that
     also starts in a document with a smaller doc_id, ``n_removed`` counts
     their words, and ``kept_sha256`` is the digest of the other words joined by
-    single spaces.  A null text has no words.
+    single spaces.  A null text has no words.  Repeated rows get equal results.
+    Where rows share a doc_id but not their text, only the smallest text is
+    searched for passages; the others, and rows without a doc_id, stay whole
+    unless all their words are an earlier document's.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(texts.mapInArrow(
@@ -117,16 +122,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                .select("doc_id", F.explode("counters").alias("counter")))
     repeated = anchors.groupBy("counter").agg(F.count("*").alias("n")).where("n > 1").select("counter")
     likely = anchors.join(repeated, "counter").groupBy("doc_id").agg(F.collect_list("counter").alias("counters"))
-    searched = stored(texts.join(likely, "doc_id"), "passage-texts")
+    searched = stored(texts.join(likely, "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.first("counters").alias("counters")), "passage-texts")
     windows = searched.mapInArrow(_likely_windows, "doc_id long, at int, window long, check int")
     earliest = windows.groupBy("window", "check").agg(F.min("doc_id").alias("earliest"))
     starts = (windows.join(earliest, ["window", "check"]).where("earliest < doc_id")
               .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
     cut = searched.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
-        _cut, "doc_id long, n_removed long, kept_sha256 string, removed array<struct<first:bigint,end:bigint>>")
+        _cut, "doc_id long, words_sha256 string, n_removed long, kept_sha256 string, removed array<struct<first:bigint,end:bigint>>")
     copy = (F.col("doc_id") > F.col("original")) & (F.col("n_words") >= WINDOW)
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("n_words").alias("end")))
-    return profiles.drop("counters").join(cut, "doc_id", "left").select(
+    return profiles.drop("counters").join(cut, ["doc_id", "words_sha256"], "left").select(
         "doc_id", "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(copy, F.lit(_NOTHING)).otherwise(F.coalesce("kept_sha256", "words_sha256")).alias("kept_sha256"),
