@@ -125,6 +125,22 @@ def test_leaks_are_found_with_edits_and_clean_documents_are_not(spark, empty):
     assert decontamination.benchmark_leaks(empty, bench).count() == 0
 
 
+def test_leaks_are_found_with_edits_spread_over_the_whole_item(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, n) for n in range(15, 61)]
+    texts = []
+    for text in items:
+        words = text.split()
+        edits = len(words) // 5
+        for i in reversed(range(edits)):
+            at = (2 * i + 1) * len(words) // (2 * edits)
+            words[at:at + 1] = [["changed"], [], [words[at], "added"]][rng.randrange(3)]
+        texts.append(f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}")
+    docs, bench = (spark.createDataFrame(list(enumerate(t)), f"{name} long, text string") for t, name in ((texts, "doc_id"), (items, "item_id")))
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got == {(i, i) for i in range(len(items))}
+
+
 def test_packing_round_trip(docs, rows, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb") as f:
         ranks = f.read()

@@ -1,18 +1,11 @@
 """Finding benchmark items inside training documents.
 
-Items may be quoted with small edits, so windows are compared by edit
-distance.  The CGK random walk makes that cheap to search: it reads words one
-by one, emits the current word at every step, and moves on or stays put by a
-random bit of that word.  Two word sequences a few edits apart soon emit the
-same words at the same steps, so their edit distance becomes a Hamming
-distance, and hashing the words emitted at a few sampled steps gives equal
-keys with high probability.  Every word of every document starts a walk; a key
-shared with a walk over an item lines the item up with an item-sized window,
-which is then verified by exact edit distance.
-
-With a run of a dozen unedited words in an item, one of its walks almost surely
-stays inside the run and the item is found; several walks and samples cover
-items edited more densely.
+Items may be quoted with small edits, so they are compared with the text by edit
+distance.  To find where, every item is cut into one part more than the edits
+it may have.  However the edits fall, they leave one part whole, so a text that
+quotes the item has that part word for word: no quotation is missed.  Each
+occurrence of a part lines the item up with an item-sized window, which is then
+verified by exact edit distance.
 
 Benchmarks are read in slabs of bounded size, each sent to the tasks as one
 index, so a benchmark of any length is searched in full.
@@ -29,13 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.llm.stages import documents
-from textmod.llm.words import chunks, hash_words, utf8
+from textmod.llm.words import Words, chunks, hash_words, utf8
 from textmod.sources.tables import read_table
 
-WALKS = 2
-STEPS = 16
-SAMPLES = 2
-SAMPLED_STEPS = 10
 #: Share of an item's words that may differ.
 MAX_EDITS = 0.2
 #: Shorter items are no evidence of a leak and are not searched.
@@ -43,34 +32,14 @@ MIN_WORDS = 10
 #: Most item words indexed at a time (about 100 MB in a task).
 SLAB_WORDS = 1_000_000
 
-_random = np.random.default_rng(11)
-_MOVES = _random.integers(0, 2**63, (WALKS, STEPS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SAMPLED = [[set(_random.choice(STEPS, SAMPLED_STEPS, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _HASH_BITS = 22
-# Walks are taken this many at a time, so that their state stays in the processor's cache.
-_BLOCK = 1 << 13
 
 
-def walk_keys(padded: np.ndarray) -> Iterator[np.ndarray]:
-    """For each walk and sample, the key of the walk that starts at every word but the last STEPS."""
-    n = len(padded) - STEPS
-    for walk in range(WALKS):
-        at = np.arange(n)
-        keys = [np.full(n, walk * SAMPLES + s, dtype=np.uint64) for s in range(SAMPLES)]
-        for step in range(STEPS):
-            word = padded[at]
-            for s in range(SAMPLES):
-                if step in _SAMPLED[walk][s]:
-                    keys[s] = (keys[s] ^ word) * np.uint64(0xD6E8FEB86659FD93)
-                    keys[s] ^= keys[s] >> np.uint64(32)
-            at += ((word * _MOVES[walk, step]) >> np.uint64(63)).astype(np.int64)
-        yield from keys
-
-
-def _padded(hashes: np.ndarray) -> np.ndarray:
-    return np.concatenate([hashes, np.zeros(STEPS, np.uint64)])
+def allowed_edits(n_words: int) -> int:
+    """Most edits with which an item of so many words still counts as quoted."""
+    return int(MAX_EDITS * n_words)
 
 
 def folded(texts: list[bytes]) -> list[bytes]:
@@ -80,10 +49,11 @@ def folded(texts: list[bytes]) -> list[bytes]:
 
 @dataclass
 class ItemIndex:
-    """Walk keys of benchmark items, sorted, with the item and word at which each walk starts."""
+    """Hashes of the parts of benchmark items, sorted, with the item and the word at which each part starts."""
 
     ids: list[int]
     words: list[np.ndarray]
+    lengths: list[int]
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
@@ -92,30 +62,40 @@ class ItemIndex:
     @staticmethod
     def build(ids: list[int], texts: list[str | None]) -> ItemIndex:
         hashed = hash_words(folded([(t or "").encode("utf-8", "replace") for t in texts]))
-        words = [hashed.hashes[a:b] for a, b in zip(hashed.bounds, hashed.bounds[1:])]
-        kept = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
-        rows = [(keys, n, np.arange(len(keys))) for n, i in enumerate(kept) for keys in walk_keys(_padded(words[i]))]
-        keys = np.concatenate([r[0] for r in rows] or [np.zeros(0, np.uint64)])
-        item = np.concatenate([np.full(len(r[0]), r[1]) for r in rows] or [np.zeros(0, np.int64)])
-        offset = np.concatenate([r[2] for r in rows] or [np.zeros(0, np.int64)])
+        sizes = np.diff(hashed.bounds)
+        kept = np.flatnonzero(sizes >= MIN_WORDS)
+        parts = np.array([(n, at, end - at) for n, i in enumerate(kept) for at, end in _parts(int(sizes[i]))], dtype=np.int64).reshape(-1, 3)
+        item, offset, length = parts.T
+        keys, lengths = np.zeros(len(parts), np.uint64), np.unique(length).tolist()
+        for k in lengths:
+            starts, hashes = hashed.windows(k)
+            own = length == k
+            keys[own] = hashes[np.searchsorted(starts, hashed.bounds[kept[item[own]]] + offset[own])]
         order = np.argsort(keys, kind="stable")
         seen = np.zeros(1 << _HASH_BITS, dtype=bool)
         seen[keys >> np.uint64(64 - _HASH_BITS)] = True
-        return ItemIndex([ids[i] for i in kept], [words[i] for i in kept], keys[order], item[order], offset[order], seen)
-
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Distinct (item, word at which the item would start) pairs that share a key."""
-        pairs, padded = [], _padded(hashes)
-        for first in range(0, len(hashes), _BLOCK):
-            for keys in walk_keys(padded[first:first + _BLOCK + STEPS]):
-                at = np.flatnonzero(self.seen[keys >> np.uint64(64 - _HASH_BITS)])
-                low = np.searchsorted(self.keys, keys[at], "left")
-                n = np.searchsorted(self.keys, keys[at], "right") - low
-                hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                pairs.append(np.stack([self.item[hit], first + np.repeat(at, n) - self.offset[hit]], axis=1))
+        return ItemIndex([ids[i] for i in kept], [hashed.hashes[hashed.bounds[i]:hashed.bounds[i + 1]] for i in kept],
+                         lengths, keys[order], item[order], offset[order], seen)
+
+    def candidates(self, words: Words) -> np.ndarray:
+        """Distinct (item, word at which the item would start) pairs that share a part."""
+        pairs = [np.zeros((0, 2), np.int64)]
+        for k in self.lengths:
+            starts, keys = words.windows(k)
+            at = np.flatnonzero(self.seen[keys >> np.uint64(64 - _HASH_BITS)])
+            low = np.searchsorted(self.keys, keys[at], "left")
+            n = np.searchsorted(self.keys, keys[at], "right") - low
+            hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            pairs.append(np.stack([self.item[hit], np.repeat(starts[at], n) - self.offset[hit]], axis=1))
         return np.unique(np.concatenate(pairs), axis=0)
 
 
+def _parts(n_words: int) -> list[tuple[int, int]]:
+    """Bounds of about equal parts of an item, one more than it may have edits."""
+    n = allowed_edits(n_words) + 1
+    return [(i * n_words // n, (i + 1) * n_words // n) for i in range(n)]
+
+
 def _distances(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For every end in ``text``, the least edits that turn ``item`` into some run of words ending there."""
     rows = np.arange(len(item) + 1)
@@ -138,12 +118,13 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(ends[end]), end - int(np.argmin(starts)), end
 
 
-def _leaks(index: ItemIndex, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+def _leaks(index: ItemIndex, hashed: Words) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item number, first word, words, edits) of every verified leak in a chunk of texts."""
     done: dict[tuple[int, int], int] = {}
-    for item, start in index.candidates(hashes):
+    hashes, bounds = hashed.hashes, hashed.bounds
+    for item, start in index.candidates(hashed):
         words = index.words[item]
-        allowed = int(MAX_EDITS * len(words))
+        allowed = allowed_edits(len(words))
         middle = min(max(start + len(words) // 2, 0), len(hashes) - 1)
         text = int(np.searchsorted(bounds, middle, "right")) - 1
         low = max(start - allowed, bounds[text], done.get((text, item), 0))  # behind a leak already reported
@@ -186,7 +167,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 texts, ids = utf8(batch["text"]), batch["doc_id"]
                 for a, b in chunks(texts):
                     hashed = hash_words(folded(texts[a:b]))
-                    if len(hashed.hashes) and (rows := list(_leaks(index, hashed.hashes, hashed.bounds))):
+                    if len(hashed.hashes) and (rows := list(_leaks(index, hashed))):
                         text, item, *rest = map(list, zip(*rows))
                         yield pa.RecordBatch.from_arrays(
                             [ids.take(pa.array([a + t for t in text])), pa.array([index.ids[i] for i in item], pa.int64()),
