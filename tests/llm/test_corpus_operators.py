@@ -174,6 +174,17 @@ def test_neighbours_match_brute_force(spark):
         assert [got[q][k] for k in range(1, 6)] == list(np.lexsort((np.arange(340), -scores))[:5])
 
 
+def test_a_search_opens_more_leaves_of_a_larger_forest(spark, monkeypatch):
+    """Small leaves give a small table as many of them as a large one has."""
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 8)
+    x = np.random.default_rng(3).normal(size=(20_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, "vec_id % 100 = 0").collect()}
+    true = {(q, int(v)) for q in range(0, 20_000, 100) for v in np.argsort(-(x @ x[q]))[1:6]}
+    assert len(got) == 1000 and len(got & true) >= 900
+
+
 def test_languages_on_held_out_texts(spark, empty):
     """Two invented languages that use other letters."""
     rng = random.Random(5)

@@ -9,6 +9,12 @@ their exact cosine.
 
 Trees are fitted on a bounded sample, and every vector is indexed.  Equal
 vectors are indexed once, with their smallest ids.
+
+How many leaves a query must open depends on the number of vectors and on how
+they lie, so it is measured: some vectors of the sample are compared with all
+others there, and as many leaves are opened as it takes to meet nearly all of
+their neighbours.  Neighbours in a sample lie farther off than those in the
+whole table, so the latter are found at least as often.
 """
 
 from __future__ import annotations
@@ -29,12 +35,19 @@ NEIGHBOURS = 5
 QUERY_EVERY = 50
 TREES = 12
 LEAF_VECTORS = 128
-#: Leaves opened per query, over all trees.
+#: Least leaves opened per query, over all trees.
 OPENED_LEAVES = 160
+#: Share of the true neighbours that a search should find.
+RECALL = 0.95
+#: Vectors of the sample whose neighbours are looked up to measure that.
+PROBES = 400
 #: Most vectors that the trees are fitted on, about.
 SAMPLE = 50_000
-# Leaves of one tree that are ranked by the same task at a time.
+# Least leaves of one tree that are ranked by the same task at a time, most such groups of a large
+# tree, and about the most vectors in them.
 _LEAVES_PER_GROUP = 16
+_GROUPS = 16
+_GROUP_VECTORS = 32_000
 
 
 @dataclass
@@ -73,11 +86,34 @@ class Forest:
                 out[:, tree] = 2 * out[:, tree] + (vectors @ self.directions[tree, level] >= self.splits[tree, out[:, tree]])
         return out
 
-    def search(self, query: np.ndarray) -> list[tuple[int, int]]:
+    def leaves_until(self, query: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """How many leaves a search opens, at most, until it meets each of the vectors in ``leaves``."""
+        along = self.directions @ query
+        away = np.zeros((TREES, 1), dtype=np.float32)
+        for level in range(self.depth):
+            gap = along[:, level, None] - self.splits[:, 1 << level:2 << level]
+            crossed = np.maximum(away, np.abs(gap))
+            away = np.stack([np.where(gap >= 0, crossed, away), np.where(gap >= 0, away, crossed)], axis=2).reshape(TREES, -1)
+        nearest = away[np.arange(TREES), leaves - (1 << self.depth)].min(axis=1)
+        return np.searchsorted(np.sort(away.ravel()), nearest, "right")
+
+    def leaves_to_open(self, sample: np.ndarray, rows: int) -> int:
+        """Leaves that a search must open to find RECALL of the neighbours among ``rows`` vectors."""
+        ranks = min(len(sample) - 1, max(1, round(NEIGHBOURS * len(sample) / max(1, rows))))
+        if ranks < 1:
+            return OPENED_LEAVES
+        leaves, needed = self.leaves(sample), []
+        for probe in np.random.default_rng(7).permutation(len(sample))[:PROBES]:
+            scores = sample @ sample[probe]
+            scores[probe] = -np.inf
+            needed.append(self.leaves_until(sample[probe], leaves[np.argpartition(-scores, ranks - 1)[:ranks]]))
+        return max(OPENED_LEAVES, int(np.quantile(np.concatenate(needed), RECALL, method="higher")))
+
+    def search(self, query: np.ndarray, opened: int) -> list[tuple[int, int]]:
         """The (tree, leaf) pairs to look in, nearest first."""
         along = self.directions @ query
         queue, found = [(0.0, tree, 1, 0) for tree in range(TREES)], []
-        while queue and len(found) < OPENED_LEAVES:
+        while queue and len(found) < opened:
             away, tree, node, level = heapq.heappop(queue)
             while level < self.depth:
                 gap = float(along[tree, level] - self.splits[tree, node])
@@ -93,35 +129,43 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _placed(forest, searching: bool):
+def _placed(forest, group_leaves: int, opened: int | None = None):
+    """Rows by tree and group of leaves: a vector's own leaves, or those that a search from it opens."""
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 2000):
-                part = frame.iloc[at:at + 2000]
+            for at in range(0, len(frame), 500):
+                part = frame.iloc[at:at + 500]
                 unit = _unit(part["embedding"]).astype(np.float32)
-                where = [forest.value.search(u) for u in unit] if searching else [list(enumerate(x)) for x in forest.value.leaves(unit)]
-                out = part.loc[part.index.repeat([len(w) for w in where])].copy()
-                out["tree"], out["leaf"] = np.array([p for w in where for p in w], dtype=np.int64).reshape(-1, 2).T
-                yield out[["class_id", "embedding", "tree", "leaf"]]
+                where = [list(enumerate(x)) for x in forest.value.leaves(unit)] if opened is None else [forest.value.search(u, opened) for u in unit]
+                groups: dict[tuple[int, int, int], list[int]] = {}
+                for row, found in enumerate(where):
+                    for tree, leaf in found:
+                        groups.setdefault((row, tree, leaf // group_leaves), []).append(leaf)
+                row, tree, group = np.array(list(groups), dtype=np.int64).reshape(-1, 3).T
+                yield part[["class_id", "embedding"]].iloc[row].assign(tree=tree, leaf_group=group, leaves=list(groups.values()))
 
     return place
 
 
 def _ranked(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-    """The nearest classes to each query within each leaf, by exact cosine."""
-    parts = []
-    rows = {leaf: (g["class_id"].to_numpy(), _unit(g["embedding"])) for leaf, g in rows.groupby("leaf")}
-    for leaf, group in queries.groupby("leaf"):
-        if leaf in rows:
-            ids, vectors = rows[leaf]
-            for at in range(0, len(group), 256):
-                own = group.iloc[at:at + 256]
-                scores = _unit(own["embedding"]) @ vectors.T
-                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores))[:, :NEIGHBOURS + 1]
-                parts.append(pd.DataFrame({"query_class": np.repeat(own["class_id"].to_numpy(), order.shape[1]),
-                                           "class_id": ids[order.ravel()],
+    """The nearest classes to each query within a group of leaves, by exact cosine."""
+    parts = [pd.DataFrame({"query_class": np.zeros(0, np.int64), "class_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    if len(queries) and len(rows):
+        asked, vectors = _unit(queries["embedding"]), _unit(rows["embedding"])
+        query_ids, ids = queries["class_id"].to_numpy(), rows["class_id"].to_numpy()
+        at, leaf = np.repeat(np.arange(len(queries)), queries["leaves"].map(len)), np.concatenate(queries["leaves"].to_numpy())
+        row_leaf = np.concatenate(rows["leaves"].to_numpy())
+        for value in np.unique(row_leaf):
+            own, inside = at[leaf == value], np.flatnonzero(row_leaf == value)
+            for first in range(0, len(own), 256):
+                some = own[first:first + 256]
+                scores = asked[some] @ vectors[inside].T
+                order = np.lexsort((np.broadcast_to(ids[inside], scores.shape), -scores))[:, :NEIGHBOURS + 1]
+                parts.append(pd.DataFrame({"query_class": np.repeat(query_ids[some], order.shape[1]),
+                                           "class_id": ids[inside][order.ravel()],
                                            "score": np.take_along_axis(scores, order, 1).ravel()}))
-    return pd.concat(parts) if parts else pd.DataFrame({"query_class": [], "class_id": [], "score": []})
+    found = pd.concat(parts[1:] or parts).sort_values(["query_class", "score", "class_id"], ascending=[True, False, True])
+    return found.groupby("query_class").head(NEIGHBOURS + 1)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
@@ -149,14 +193,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: str) -> DataFrame:
     total = members.count()
     sample = members.where(F.pmod(F.xxhash64("class_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE / total)))
     fitted = sample.select("class_id", "embedding").orderBy("class_id").toPandas()
-    forest = vectors.sparkSession.sparkContext.broadcast(
-        Forest.fit(_unit(fitted["embedding"] if len(fitted) else pd.Series([np.ones(length)])).astype(np.float32), total))
-    placed = "class_id long, embedding array<double>, tree long, leaf long"
+    unit = _unit(fitted["embedding"] if len(fitted) else pd.Series([np.ones(length)])).astype(np.float32)
+    fit = Forest.fit(unit, total)
+    forest, opened = vectors.sparkSession.sparkContext.broadcast(fit), fit.leaves_to_open(unit, total)
+    group_leaves = max(_LEAVES_PER_GROUP, min((1 << fit.depth) // _GROUPS, (_GROUP_VECTORS << fit.depth) // max(1, total)))
+    placed = "class_id long, embedding array<double>, tree long, leaf_group long, leaves array<long>"
     rows = members.select("class_id", "embedding")
     asked = rows.join(queries.select("class_id").distinct(), "class_id", "left_semi")
-    group = ["tree", F.floor(F.col("leaf") / _LEAVES_PER_GROUP)]
-    found = (asked.mapInPandas(_placed(forest, True), placed).groupBy(*group)
-             .cogroup(rows.mapInPandas(_placed(forest, False), placed).groupBy(*group))
+    group = ["tree", "leaf_group"]
+    found = (asked.mapInPandas(_placed(forest, group_leaves, opened), placed).groupBy(*group)
+             .cogroup(rows.mapInPandas(_placed(forest, group_leaves), placed).groupBy(*group))
              .applyInPandas(_ranked, "query_class long, class_id long, score double"))
     nearest = found.groupBy("query_class", "class_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_class").orderBy(F.desc("score"), "class_id")
