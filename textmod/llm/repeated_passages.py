@@ -3,10 +3,9 @@
 A first pass estimates which windows of 50 words may repeat.  Counting every
 window would move more data than the corpus, so each window is represented by
 its anchor, the smallest hash among its runs of eight words: equal windows have
-equal anchors, and neighbouring windows mostly share theirs.  Partitions count
-their anchors in sketches of 2^40 counters, held sparsely and merged by
-adding, so a count can only be too high and no repeated window is lost.  A
-second pass groups exactly those windows whose anchor was counted twice.
+equal anchors, and neighbouring windows mostly share theirs.  Anchors
+are hashed to 40 bits and the documents with each hash are counted, so a count
+can only be too high and no repeated window is lost.  A second pass groups exactly those windows whose anchor was counted twice.
 
 Documents with equal words are settled beforehand: every word of a later copy
 of 50 words or more is repeated.
@@ -33,7 +32,7 @@ _SPAN = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
 
 def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Start and sketch counter of every window."""
+    """Start and hashed anchor of every window."""
     at, hashes = words.windows(ANCHOR_WORDS)
     lowest = np.full(len(words.hashes) + WINDOW, np.iinfo(np.uint64).max, dtype=np.uint64)
     lowest[at] = hashes
