@@ -1,4 +1,4 @@
-"""Removing lines that an earlier line already says, up to one word.
+"""Removing lines that an earlier line already says, up to one word, or one letter in short lines.
 
 Two lines match if they are equal, or if inserting, deleting or replacing one
 word turns one into the other.  Such lines share a deletion variant: the line
@@ -6,6 +6,11 @@ with that word left out.  Variants are hashed and grouped; lines that lose the
 same word place to the same variant all match each other, so the earliest of
 them settles the group without comparing pairs.
 
+In short lines one word is too much of the meaning.  They are compared in the
+same way character by character, so that a mistyped letter matches and another
+word does not, unless it differs in a single letter.  A digit or an ideograph is
+never taken for a typing mistake, as another one means something else.
+
 Few lines need variants at all.  One edit leaves the first or the last half of
 a line untouched, so only lines that share a half with a different line emit
 theirs.
@@ -18,14 +23,26 @@ from pyspark.sql import functions as F
 
 from textmod.llm.stages import documents, stored
 
-#: In shorter lines one word is too much of the meaning; they must be equal to match.
+#: Shorter lines may differ in one character, not in one word.
 LEAST_WORDS = 8
+#: Lines of fewer words and characters must be equal to match.
+LEAST_CHARACTERS = 12
 
 
 def line_words(line: Column) -> Column:
     return F.split(F.trim(line), r"[\x20\x09-\x0D]+")
 
 
+def _line_parts(line: Column) -> Column:
+    """The words of a line, or the characters of a short one behind a space, which no word can equal."""
+    words = line_words(line)
+    return F.when(F.size(words) >= LEAST_WORDS, words).otherwise(F.concat(F.array(F.lit(" ")), F.split(F.array_join(words, " "), "")))
+
+
+def _may_differ(parts: Column, at: Column) -> Column:
+    return (F.get(parts, F.lit(0)) != " ") | ((at > 0) & ~F.get(parts, at).rlike(r"[\p{N}\p{IsHan}]"))
+
+
 def _half_keys(words: Column) -> Column:
     """Hashes of the halves that an edit may leave whole, whether the other line is as long, longer or shorter."""
     def keys(n: Column) -> list[Column]:
@@ -40,7 +57,7 @@ def _without(words: Column, at: Column) -> Column:
 
 
 def _close_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(id, earlier): lines of ``distinct`` that are one word away from an earlier one."""
+    """(id, earlier): lines of ``distinct`` that are one word, or one character if short, away from an earlier one."""
     halves = distinct.where(F.size("halves") > 0).select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     wanted = (halves.join(shared, "half").select("id").distinct()
@@ -48,11 +65,11 @@ def _close_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = stored(
         docs.join(wanted, "doc_id").withColumn("_lines", F.split("text", "\n"))
         .select("doc_id", "_lines", F.explode("line_nos").alias("line_no"))
-        .select(F.struct("doc_id", "line_no").alias("id"), line_words(F.get("_lines", F.col("line_no"))).alias("words")),
+        .select(F.struct("doc_id", "line_no").alias("id"), _line_parts(F.get("_lines", F.col("line_no"))).alias("parts")),
         "close-lines")
-    hashed = lines.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
+    hashed = lines.select("id", "parts", F.transform("parts", lambda w: F.xxhash64(w)).alias("codes"))
     variants = hashed.select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("codes") - 1), lambda i: F.xxhash64(_without(F.col("codes"), i)))).alias("at", "variant"))
+        F.sequence(F.lit(0), F.size("codes") - 1), lambda i: F.when(_may_differ(F.col("parts"), i), F.xxhash64(_without(F.col("codes"), i))))).alias("at", "variant")).where("variant IS NOT NULL")
     whole = hashed.select(F.col("id").alias("short"), F.xxhash64("codes").alias("variant"))
     earliest = variants.groupBy("variant", "at").agg(F.min("id").alias("earlier"), F.count("*").alias("n")).where("n > 1")
     replaced = variants.join(earliest, ["variant", "at"]).where("earlier < id").select("id", "earlier", "at")
@@ -61,8 +78,8 @@ def _close_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = replaced.unionAll(grown).groupBy("id", "earlier").agg(F.min("at").alias("at"))
     both = (pairs.join(lines.toDF("id", "_a"), "id").join(lines.toDF("earlier", "_b"), "earlier"))
     cut = [_without(F.col(c), F.col("at")) for c in ("_a", "_b")]
-    one_word = (cut[0] == cut[1]) | (cut[0] == F.col("_b")) | (F.col("_a") == cut[1])
-    return both.where(one_word).groupBy("id").agg(F.min("earlier").alias("earlier"))
+    one_edit = (cut[0] == cut[1]) | (cut[0] == F.col("_b")) | (F.col("_a") == cut[1])
+    return both.where(one_edit).groupBy("id").agg(F.min("earlier").alias("earlier"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -73,13 +90,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     null text has no lines.
     """
     docs = docs.select("doc_id", "text")
-    words = line_words(F.col("line"))
-    long_enough = F.size("words") >= LEAST_WORDS
+    parts = _line_parts(F.col("line"))
+    long_enough = (F.get("parts", F.lit(0)) != " ") | (F.size("parts") > LEAST_CHARACTERS)
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where(F.length(F.trim("line")) > 0).withColumn("words", words))
+             .where(F.length(F.trim("line")) > 0).withColumn("parts", parts))
     keyed = stored(lines.select(
         F.struct("doc_id", "line_no").alias("id"), F.xxhash64("line").alias("key_a"), F.xxhash64(F.lit(1), F.reverse("line")).alias("key_b"),
-        F.when(long_enough, _half_keys(F.col("words"))).otherwise(F.array().cast("array<bigint>")).alias("halves")), "line-keys")
+        F.when(long_enough, _half_keys(F.col("parts"))).otherwise(F.array().cast("array<bigint>")).alias("halves")), "line-keys")
     same = ["key_a", "key_b"]
     firsts = keyed.groupBy(*same).agg(F.min(F.struct("id", "halves")).alias("first")).select(*same, "first.id", "first.halves")
     firsts = stored(firsts, "distinct-lines")
