@@ -15,6 +15,10 @@ from textmod.llm.stages import documents, stored
 from textmod.sources.tables import read_table
 
 
+#: A quotation of fewer words may be everyday language and does not cost a document its place.
+LEAST_LEAK_WORDS = 5
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
     profiles = languages.fit_profiles(docs)
@@ -28,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop documents that contain a benchmark item of at least LEAST_LEAK_WORDS words."""
+    leaks = decontamination.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.col("n_words") >= LEAST_LEAK_WORDS)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 

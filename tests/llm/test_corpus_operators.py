@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from textmod.llm import (
     decontamination,
     languages,
@@ -141,6 +142,16 @@ def test_leaks_are_found_with_edits_spread_over_the_whole_item(spark):
     assert got == {(i, i) for i in range(len(items))}
 
 
+def test_short_items_are_found_word_for_word(spark, out_dir):
+    texts = ["Ask: which river is the longest of all? Yes.", "which river is the widest of all", "a plain yes", "no item"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, "Which river is the longest of all?"), (1, "yes")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got == {(0, 0, 1, 7), (0, 1, 8, 1), (2, 1, 2, 1)}
+    bench.write.parquet(f"{out_dir}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, out_dir).collect()} == {1, 2, 3}
+
+
 def test_packing_round_trip(docs, rows, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb") as f:
         ranks = f.read()

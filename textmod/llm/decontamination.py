@@ -27,7 +27,7 @@ from textmod.sources.tables import read_table
 
 #: Share of an item's words that may differ.
 MAX_EDITS = 0.2
-#: Shorter items are no evidence of a leak and are not searched.
+#: Shorter items say too little once edited and are only found word for word.
 MIN_WORDS = 10
 #: Most item words indexed at a time (about 100 MB in a task).
 SLAB_WORDS = 1_000_000
@@ -39,7 +39,7 @@ _HASH_BITS = 22
 
 def allowed_edits(n_words: int) -> int:
     """Most edits with which an item of so many words still counts as quoted."""
-    return int(MAX_EDITS * n_words)
+    return int(MAX_EDITS * n_words) if n_words >= MIN_WORDS else 0
 
 
 def folded(texts: list[bytes]) -> list[bytes]:
@@ -63,7 +63,7 @@ class ItemIndex:
     def build(ids: list[int], texts: list[str | None]) -> ItemIndex:
         hashed = hash_words(folded([(t or "").encode("utf-8", "replace") for t in texts]))
         sizes = np.diff(hashed.bounds)
-        kept = np.flatnonzero(sizes >= MIN_WORDS)
+        kept = np.flatnonzero(sizes)
         parts = np.array([(n, at, end - at) for n, i in enumerate(kept) for at, end in _parts(int(sizes[i]))], dtype=np.int64).reshape(-1, 3)
         item, offset, length = parts.T
         keys, lengths = np.zeros(len(parts), np.uint64), np.unique(length).tolist()
@@ -155,7 +155,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``first_word`` and ``n_words`` give the place, counted in words without
     punctuation; ``edits`` is the number of words that differ.  Null and
-    empty texts hold no items, and a null or short item is found nowhere.
+    empty texts hold no items, and an item without words is found nowhere.  Short
+    items are found word for word; whether one is a leak is for the caller to say.
     """
     found = None
     for index in _slabs(items):
