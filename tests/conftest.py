@@ -5,7 +5,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["labelled_comments", "comment_feed", "score_requests", "request_log", "training_runs", "moderator_decisions"]
+TABLES = ["labelled_comments", "comment_feed", "score_requests", "request_log", "training_runs",
+          "feed_verdicts", "moderator_decisions"]
 
 
 @pytest.fixture(scope="session")

@@ -4,9 +4,9 @@ import pytest
 
 from textmod.plans import corpus, scoring, service
 
+from .conftest import TABLES
 from .test_oracles import JOBS
 
-TABLES = ["labelled_comments", "comment_feed", "score_requests", "request_log", "training_runs"]
 MORE = {
     "approx_vocabulary_size": corpus.approx_vocabulary_size,
     "approx_text_length_quantiles": scoring.approx_text_length_quantiles,

@@ -50,6 +50,8 @@ JOBS = {
     "retrain_gain": service.retrain_gain,
     "pod_error_rate": service.pod_error_rate,
     "traffic_metrics": streams.traffic_metrics,
+    "author_escalation_stream": streams.author_escalation_stream,
+    "request_outcome_stream": streams.request_outcome_stream,
 }
 
 

@@ -28,7 +28,7 @@ from textmod.sources.tables import (
     read_table,
     stream_table,
 )
-from textmod.streaming import jobs
+from textmod.streaming import escalation, jobs, outcomes
 
 
 def _base(spark: SparkSession, tables_dir: str, name: str, state_dir: str | None) -> str:
@@ -79,3 +79,21 @@ def author_flags_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     rows = read_table(spark, tables_dir, COMMENT_FEED)
     out = jobs.closed_and_open(spark, f"{base}/sink", f"{base}/checkpoint", rows, "posted_at", hourly, "hour_end")
     return out.select("author_id", "hour_start", "comments", "flagged")
+
+
+def author_escalation_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Block authors while they keep posting hateful comments; returns every block so far."""
+    base = _base(spark, tables_dir, "author_escalation", state_dir)
+    escalation.flagged_comments_stream(stream_table(spark, tables_dir, COMMENT_FEED), stream_table(spark, tables_dir, "feed_verdicts"),
+                                       f"{base}/flagged", f"{base}/flagged_checkpoint")
+    flagged = spark.readStream.schema(escalation.FLAGGED_SCHEMA).parquet(f"{base}/flagged")
+    escalation.author_blocks_stream(flagged, f"{base}/blocks", f"{base}/blocks_checkpoint")
+    return escalation.author_blocks(spark, f"{base}/blocks")
+
+
+def request_outcome_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream requests and access log; returns per client and hour how many requests were answered, and how."""
+    base = _base(spark, tables_dir, "request_outcomes", state_dir)
+    outcomes.request_outcomes_stream(stream_table(spark, tables_dir, SCORE_REQUESTS), stream_table(spark, tables_dir, REQUEST_LOG),
+                                     f"{base}/sink", f"{base}/checkpoint")
+    return outcomes.outcomes_by_client(outcomes.with_waiting(read_table(spark, tables_dir, SCORE_REQUESTS), f"{base}/sink", f"{base}/checkpoint"))
