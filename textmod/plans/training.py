@@ -54,7 +54,7 @@ def slot_of(as_of: dt.datetime, slot_hours: int = SLOT_HOURS) -> dt.datetime:
     return as_of.replace(hour=as_of.hour - as_of.hour % slot_hours, minute=0, second=0, microsecond=0)
 
 
-def _new_run_id() -> int:
+def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
 
@@ -127,7 +127,7 @@ def retrain(
     else:
         train_rows, test_rows = train.count(), test.count()
 
-    run_id = _new_run_id()
+    run_id = new_run_id()
     model_path = f"{models_root.rstrip('/')}/{experiment}/run-{run_id}"
     save_model(model, model_path)
     reloaded = load_model(model_path, reuse=False)
@@ -191,19 +191,27 @@ def serving_model(spark: SparkSession, tables_dir: str, experiment: str = EXPERI
 
 # Jobs over a tables folder.
 
-def retrain_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def retrain_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, corpus_dir: str | None = None) -> DataFrame:
     """Scheduled retraining over the stored corpus, skipping slots already done in training_runs.
 
     Without ``as_of`` the job takes the slot after the last scheduled slot
     recorded in training_runs.  The run joins the history that scorers read, so
-    they use the new model from then on.
+    they use the new model from then on.  ``corpus_dir`` names another tables
+    folder to take the labelled comments from, such as one of moderated comments.
     """
     known = read_table(spark, tables_dir, TRAINING_RUNS)
     if as_of is None:
         last = known.agg(F.max("interval_start").alias("m")).first()["m"]
         as_of = (last or dt.datetime.now(dt.timezone.utc)) + dt.timedelta(hours=SLOT_HOURS)
     history_path, models_root = serving_store(spark, tables_dir)
-    return retrain(spark, corpus_from_tables(spark, tables_dir), history_path, models_root, as_of, known_runs=known)
+    return retrain(spark, corpus_from_tables(spark, corpus_dir or tables_dir), history_path, models_root, as_of, known_runs=known)
+
+
+def reserved_test_set(spark: SparkSession, tables_dir: str, per_class: int) -> DataFrame:
+    """The first ``per_class`` comments of each label, less those that a model may have been fitted on."""
+    corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
+    reserved = top_k_per_group(corpus, [LABEL], [F.col(KEY)], per_class, [KEY]).drop("rank")
+    return reserved.where(split_side(KEY) == "test")
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, per_class: int = 50_000) -> DataFrame:
@@ -213,20 +221,22 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, per_class: int =
     the model may have been fitted on them.
     """
     path = serving_model_path(spark, tables_dir)
-    corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
-    reserved = top_k_per_group(corpus, [LABEL], [F.col(KEY)], per_class, [KEY]).drop("rank")
-    test = reserved.where(split_side(KEY) == "test")
+    test = reserved_test_set(spark, tables_dir, per_class)
     return spark.createDataFrame(
         [(path, *_judged(load_model(path), test, TEXT, LABEL))],
         "model_path string, rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
         "f1_score double, precision double, recall double, auc double")
 
 
+def judged_rows(model: PipelineModel, test: DataFrame, text: str, label: str) -> DataFrame:
+    """Label, hate probability and prediction of every row; 1 above one half."""
+    return clf.score(model, test, text, keep=[label]).select(
+        label, "hate_probability", (F.col("hate_probability") > 0.5).cast("int").alias("predicted_label"))
+
+
 def _judged(model: PipelineModel, test: DataFrame, text: str, label: str) -> tuple:
     """Rows, tp, fp, fn, tn, f1_score, precision, recall and auc of a model, toxic above one half."""
-    scored = clf.score(model, test, text, keep=[label]).select(
-        label, "hate_probability", (F.col("hate_probability") > 0.5).cast("int").alias("predicted_label"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = judged_rows(model, test, text, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = metrics.evaluation_report(scored, label, "predicted_label", "hate_probability", 3).first()
         real, said = F.col(label) == 1, F.col("predicted_label") == 1
@@ -248,7 +258,7 @@ def train_from_csv(spark: SparkSession, csv_path: str, store: str | None = None,
     store = store or workspace_path(spark, "csv_training")
     rows = keyless_split(drop_nulls(read_csv(spark, csv_path, "Content string, Label int")))
     rows = rows.withColumn("row_hash", F.xxhash64("Content", "Label")).persist(StorageLevel.MEMORY_AND_DISK)
-    started, run_id = dt.datetime.now(dt.timezone.utc), _new_run_id()
+    started, run_id = dt.datetime.now(dt.timezone.utc), new_run_id()
     path = f"{store.rstrip('/')}/models/run-{run_id}"
     try:
         train = rows.where("split = 'train'")
@@ -289,7 +299,7 @@ def tune_forest(spark: SparkSession, tables_dir: str, grid: tuple[clf.ForestPara
         report = evaluate(clf.fit_classifier(train, KEY, TEXT, LABEL, params), validation).asDict()
         found.append((params.num_trees, params.max_depth, train_rows, validation_rows,
                       *(report[m] for m in ("f1_score", "precision", "recall", "auc"))))
-        runs.append({"run_id": _new_run_id(), "experiment": f"{EXPERIMENT}-tuning", "started_at": started,
+        runs.append({"run_id": new_run_id(), "experiment": f"{EXPERIMENT}-tuning", "started_at": started,
                      "finished_at": dt.datetime.now(dt.timezone.utc), "status": FINISHED, **params.as_dict(), **report,
                      "train_rows": train_rows, "test_rows": validation_rows})
     append_runs(spark, workspace_path(spark, "tuning", source_id(tables_dir), "runs"), spark.createDataFrame(
@@ -324,7 +334,7 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fit, save, reload, and score the hold-out with both models, side by side."""
     model, _, test = _fit_on_train(spark, tables_dir)
-    path = path or workspace_path(spark, "models", f"run-{_new_run_id()}")
+    path = path or workspace_path(spark, "models", f"run-{new_run_id()}")
     save_model(model, path)
     reloaded = load_model(path, reuse=False)
     before = clf.score(model, test, TEXT, keep=[KEY]).select(KEY, F.col("hate_probability").alias("hate_before"))
@@ -335,7 +345,7 @@ def model_save(spark: SparkSession, tables_dir: str, path: str | None = None) ->
 def score_sample_comment(spark: SparkSession, tables_dir: str, text: str = clf.SAMPLE_COMMENT) -> DataFrame:
     """Fit, save and reload the classifier, then score the sample comment with the reloaded model."""
     model, _, _ = _fit_on_train(spark, tables_dir)
-    path = workspace_path(spark, "models", f"run-{_new_run_id()}")
+    path = workspace_path(spark, "models", f"run-{new_run_id()}")
     save_model(model, path)
     return score_text(spark, load_model(path, reuse=False), text)
 
