@@ -21,20 +21,35 @@ LEAST_LEAK_WORDS = 5
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
-    profiles = languages.fit_profiles(docs)
-    return languages.with_language(docs, profiles).where(F.col("lang_pred") != languages.UNDETERMINED).select(*docs.columns)
+    # The rows' own columns travel in a struct, so that none clashes with the prediction's.
+    rows = docs.select("text", F.struct("*").alias("_row"))
+    judged = languages.with_language(rows, languages.fit_profiles(docs))
+    return judged.where(F.col("lang_pred") != languages.UNDETERMINED).select("_row.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the doc_id, or else a number made from the text, behind all doc_ids."""
+    nameless = F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 2)
+    return docs.withColumn("_key", F.coalesce("doc_id", nameless))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate class, the one with the smallest doc_id."""
-    kept = near_duplicates.near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every near-duplicate class, the one with the smallest doc_id.
+
+    Of several rows with one doc_id, one stays.  A document without a doc_id
+    stays unless another one says the same.
+    """
+    keyed = _keyed(docs)
+    kept = near_duplicates.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).where("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item of at least LEAST_LEAK_WORDS words."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.col("n_words") >= LEAST_LEAK_WORDS)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontamination.benchmark_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaking = leaks.where(F.col("n_words") >= LEAST_LEAK_WORDS).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaking, "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -93,12 +93,14 @@ def mixed_documents(docs: DataFrame, **targets) -> DataFrame:
     into the mix and are left out.  A shortened text is its words joined by
     single spaces.
     """
-    passes = with_passes(docs.select(*[F.col(c) for c in docs.columns]), mixing_cuts(docs, **targets))
+    # The rows' own columns travel in a struct, so that none clashes with what is worked out here.
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("_row"))
+    passes = with_passes(rows, mixing_cuts(docs, **targets))
     copies = F.concat(F.array_repeat(F.col("size"), F.col("epochs").cast("int")), F.array("last_words"))
     short = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), 1, F.col("_take").cast("int")), " ")
     taken = passes.where(F.col("size") > 0).withColumn("_take", F.explode(copies)).where(F.col("_take") > 0)
     text = F.when(F.col("_take") == F.col("size"), F.col("text")).otherwise(short)
-    return taken.withColumn("text", text).select(*docs.columns)
+    return taken.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
