@@ -49,6 +49,8 @@ JOBS = {
     "retrain_interval_status": service.retrain_interval_status,
     "retrain_gain": service.retrain_gain,
     "pod_error_rate": service.pod_error_rate,
+    "vocabulary_drift": scoring.vocabulary_drift,
+    "review_sample": scoring.review_sample,
     "traffic_metrics": streams.traffic_metrics,
     "author_escalation_stream": streams.author_escalation_stream,
     "request_outcome_stream": streams.request_outcome_stream,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textmod.functions.timeparts import utc_date
 from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
-from textmod.operators import moderation, quality
+from textmod.operators import moderation, quality, vocabulary
 from textmod.plans.training import serving_model, serving_model_path, source_id
 from textmod.session import files_fingerprint, first_match, fresh_path, workspace_path
 from textmod.sources import requests as req
@@ -181,6 +181,36 @@ def verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moderation.verdict_changes(scored_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_verdicts"))
 
 
+def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed comments for human review, weighted so that they can stand for the whole feed."""
+    return moderation.review_sample(distinct_by_key(read_table(spark, tables_dir, COMMENT_FEED), "comment_id"),
+                                    read_table(spark, tables_dir, "feed_verdicts"))
+
+
+def calibrated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live hate probabilities as the rates at which moderators confirm such comments."""
+    return moderation.calibrated_scores(distinct_by_key(read_table(spark, tables_dir, "feed_verdicts"), "verdict_id"),
+                                        read_table(spark, tables_dir, "moderator_decisions"))
+
+
+def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each word of the feed has moved from the training corpus."""
+    corpus, feed = (distinct_by_key(read_table(spark, tables_dir, t), "comment_id") for t in (LABELLED_COMMENTS, COMMENT_FEED))
+    path = fresh_path(spark, "token_counts", source_id(tables_dir))
+    vocabulary.token_counts(corpus, feed, "content").write.parquet(path)
+    return vocabulary.vocabulary_drift(spark.read.parquet(path))
+
+
+def score_missed_comments(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Score the feed comments that the live scorer missed or failed on; a rerun replaces their table."""
+    path = out_path or workspace_path(spark, "missed_verdicts", source_id(tables_dir))
+    missed = moderation.missed_comments(_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_verdicts"))
+    keep = ["comment_id", "author_id", "posted_at", "failed_attempts"]
+    scored = clf.verdict(clf.score(load_model(serving_model_path(spark, tables_dir)), missed, "content", keep=keep))
+    scored.select(*keep, "normal_probability", "hate_probability", "label").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def moderated_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training corpus with moderators' rulings on feed comments as labels.
 
