@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textmod.functions.timeparts import utc_date
 from textmod.operators import feed as feed_ops
 from textmod.operators import model as clf
-from textmod.operators import moderation, quality, vocabulary
+from textmod.operators import explanation, moderation, quality, vocabulary
 from textmod.plans.training import serving_model, serving_model_path, source_id
 from textmod.session import files_fingerprint, first_match, fresh_path, workspace_path
 from textmod.sources import requests as req
@@ -211,6 +211,13 @@ def score_missed_comments(spark: SparkSession, tables_dir: str, out_path: str |
     return spark.read.parquet(path)
 
 
+def verdict_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each word of every flagged feed comment moved the serving model's hate probability."""
+    path = serving_model_path(spark, tables_dir)
+    flagged = scored_feed(spark, tables_dir).where(clf.is_flagged()).select("comment_id")
+    return explanation.explain(load_model(path), path, _feed(spark, tables_dir).join(flagged, "comment_id", "left_semi"), "comment_id", "content")
+
+
 def moderated_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training corpus with moderators' rulings on feed comments as labels.
 
