@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at a time; a longer text is hashed on its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
