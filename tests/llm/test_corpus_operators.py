@@ -142,14 +142,33 @@ def test_leaks_are_found_with_edits_spread_over_the_whole_item(spark):
     assert got == {(i, i) for i in range(len(items))}
 
 
-def test_short_items_are_found_word_for_word(spark, out_dir):
-    texts = ["Ask: which river is the longest of all? Yes.", "which river is the widest of all", "a plain yes", "no item"]
+def test_short_items_follow_the_same_rule(spark, out_dir):
+    """A fifth of the words may differ: one of seven, none of four or of one."""
+    texts = ["Ask: which river is the longest of all? Yes.", "which river is the widest of all", "a plain yes", "no item",
+             "which lake is the widest of all", "name a big river", "name the big river now"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    bench = spark.createDataFrame([(0, "Which river is the longest of all?"), (1, "yes")], "item_id long, text string")
-    got = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.benchmark_leaks(docs, bench).collect()}
-    assert got == {(0, 0, 1, 7), (0, 1, 8, 1), (2, 1, 2, 1)}
+    bench = spark.createDataFrame([(0, "Which river is the longest of all?"), (1, "yes"), (2, "name the big river")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.edits) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert got == {(0, 0, 1, 7, 0), (0, 1, 8, 1, 0), (1, 0, 0, 7, 1), (2, 1, 2, 1, 0), (6, 2, 0, 4, 0)}
     bench.write.parquet(f"{out_dir}/benchmark.parquet")
-    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, out_dir).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, out_dir).collect()} == {2, 3, 4, 5, 6}
+
+
+def test_walks_reach_their_target_recall():
+    """Quotations with as many edits as allowed, anywhere in the item; unedited ones are all found."""
+    rng = random.Random(11)
+    for shortest, longest in ((5, 9), (10, 14), (15, 20), (21, 80)):
+        items = [sentence(rng, rng.randint(shortest, longest)) for _ in range(300)]
+        index, found, whole = decontamination.ItemIndex.build(list(range(300)), items), 0, 0
+        for n, item in enumerate(items):
+            words = item.split()
+            for at in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
+                words[at:at + 1] = [["changed"], [], [words[at], "added"]][rng.randrange(3)]
+            for text, exact in ((item, True), (" ".join(words), False)):
+                hashed = decontamination.hash_words([f"{sentence(rng, 9)} {text} {sentence(rng, 9)}".encode()])
+                hit = any(abs(at - 9) <= len(words) // 4 for i, at in index.candidates(hashed) if i == n)
+                whole, found = whole + (exact and hit), found + (not exact and hit)
+        assert whole == 300 and found >= 300 * decontamination.TARGET_RECALL
 
 
 def test_packing_round_trip(docs, rows, empty):

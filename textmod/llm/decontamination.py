@@ -1,11 +1,15 @@
 """Finding benchmark items inside training documents.
 
 Items may be quoted with small edits, so they are compared with the text by edit
-distance.  To find where, every item is cut into one part more than the edits
-it may have.  However the edits fall, they leave one part whole, so a text that
-quotes the item has that part word for word: no quotation is missed.  Each
-occurrence of a part lines the item up with an item-sized window, which is then
-verified by exact edit distance.
+distance.  Candidates come from an embedding of edit distance in Hamming
+distance (after Chakraborty, Goldenberg and Koucky): a walk reads a sequence
+word by word, and a random bit of the word just read decides whether it goes
+on or reads that word again.  Two walks that part at an edit soon fall into
+step again, so edited copies agree at most of their steps.  Each walk is
+compared at a few sampled steps, which are hashed into one key.  Walks start
+at every word of the items and of the texts, and are repeated until
+quotations are found with TARGET_RECALL.  An equal key lines the item up with
+an item-sized window, which is then verified by exact edit distance.
 
 Benchmarks are read in slabs of bounded size, each sent to the tasks as one
 index, so a benchmark of any length is searched in full.
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +27,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmod.llm.stages import documents
-from textmod.llm.words import Words, chunks, hash_words, utf8
+from textmod.llm.words import Words, chunks, hash_words, mixed, utf8
 from textmod.sources.tables import read_table
 
 #: Share of an item's words that may differ.
 MAX_EDITS = 0.2
-#: Shorter items say too little once edited and are only found word for word.
-MIN_WORDS = 10
+#: Share of quotations with the most edits allowed that the walks and samples below are set to find, at least.
+#: Unedited quotations are always found.
+TARGET_RECALL = 0.95
+#: Steps of a walk; items of fewer words are walked for as many steps as they have words.
+STEPS = 16
+WALKS = 3
+#: Times that each walk is sampled, and steps in a sample.
+SAMPLES = 2
+SAMPLED_STEPS = 5
+#: Different words that a sample must read to be looked up; fewer in items of under 16 words.
+TELLING_WORDS = 4
 #: Most item words indexed at a time (about 100 MB in a task).
-SLAB_WORDS = 1_000_000
+SLAB_WORDS = 500_000
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _HASH_BITS = 22
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def allowed_edits(n_words: int) -> int:
     """Most edits with which an item of so many words still counts as quoted."""
-    return int(MAX_EDITS * n_words) if n_words >= MIN_WORDS else 0
+    return int(MAX_EDITS * n_words)
 
 
 def folded(texts: list[bytes]) -> list[bytes]:
@@ -47,13 +62,38 @@ def folded(texts: list[bytes]) -> list[bytes]:
     return [t.translate(_FOLD, _PUNCTUATION) for t in texts]
 
 
+@cache
+def _samples(span: int, walk: int) -> list[np.ndarray]:
+    """The steps at which a walk of ``span`` steps is compared, for each of its samples."""
+    rng = np.random.default_rng([span, walk])
+    size = min(SAMPLED_STEPS, span)
+    return [np.sort(rng.choice(span, size, replace=False)) for _ in range(SAMPLES)]
+
+
+def walk_keys(hashes: np.ndarray, spans: list[int]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """(span, keys, words read at each sampled step) for every sample of the walks that start at each word."""
+    padded = np.concatenate([hashes, np.zeros(STEPS, np.uint64)])
+    for walk in range(WALKS):
+        bits = mixed(padded, 10 + walk)
+        at, read = np.arange(len(hashes)), []
+        for step in range(max(spans, default=0)):
+            read.append(at)
+            at = at + ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        for span in spans:
+            for n, steps in enumerate(_samples(span, walk)):
+                key = np.full(len(hashes), (span * WALKS + walk) * SAMPLES + n, np.uint64)
+                for step in steps:
+                    key = key * _SPREAD + padded[read[step]]
+                yield span, key ^ (key >> np.uint64(32)), [read[step] for step in steps]
+
+
 @dataclass
 class ItemIndex:
-    """Hashes of the parts of benchmark items, sorted, with the item and the word at which each part starts."""
+    """Keys of the walks over benchmark items, sorted, with the item and the first word sampled."""
 
     ids: list[int]
     words: list[np.ndarray]
-    lengths: list[int]
+    spans: list[int]
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
@@ -64,38 +104,38 @@ class ItemIndex:
         hashed = hash_words(folded([(t or "").encode("utf-8", "replace") for t in texts]))
         sizes = np.diff(hashed.bounds)
         kept = np.flatnonzero(sizes)
-        parts = np.array([(n, at, end - at) for n, i in enumerate(kept) for at, end in _parts(int(sizes[i]))], dtype=np.int64).reshape(-1, 3)
-        item, offset, length = parts.T
-        keys, lengths = np.zeros(len(parts), np.uint64), np.unique(length).tolist()
-        for k in lengths:
-            starts, hashes = hashed.windows(k)
-            own = length == k
-            keys[own] = hashes[np.searchsorted(starts, hashed.bounds[kept[item[own]]] + offset[own])]
+        owner = np.repeat(np.arange(len(kept)), sizes[kept])
+        start, end = hashed.bounds[kept][owner], hashed.bounds[kept + 1][owner]
+        span = np.minimum(sizes[kept], STEPS)[owner]
+        spans = np.unique(span).tolist()
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        telling = np.clip(sizes[kept] // 4, 2, TELLING_WORDS)
+        for steps, keys, read in walk_keys(hashed.hashes, spans):
+            places = 1 + np.sum(np.diff(read, axis=0) > 0, axis=0)
+            most = np.zeros(len(kept), np.int64)
+            inside = np.flatnonzero((span == steps) & (read[-1] < end))
+            np.maximum.at(most, owner[inside], places[inside])
+            inside = inside[places[inside] >= np.minimum(telling, most)[owner[inside]]]
+            found.append((keys[inside], read[0][inside]))
+        keys, at = map(np.concatenate, zip(*found))
         order = np.argsort(keys, kind="stable")
         seen = np.zeros(1 << _HASH_BITS, dtype=bool)
         seen[keys >> np.uint64(64 - _HASH_BITS)] = True
         return ItemIndex([ids[i] for i in kept], [hashed.hashes[hashed.bounds[i]:hashed.bounds[i + 1]] for i in kept],
-                         lengths, keys[order], item[order], offset[order], seen)
+                         spans, keys[order], owner[at[order]], (at - start[at])[order], seen)
 
     def candidates(self, words: Words) -> np.ndarray:
-        """Distinct (item, word at which the item would start) pairs that share a part."""
+        """Distinct (item, word at which the item would start) pairs that share a key."""
         pairs = [np.zeros((0, 2), np.int64)]
-        for k in self.lengths:
-            starts, keys = words.windows(k)
+        for _, keys, read in walk_keys(words.hashes, self.spans):
             at = np.flatnonzero(self.seen[keys >> np.uint64(64 - _HASH_BITS)])
             low = np.searchsorted(self.keys, keys[at], "left")
             n = np.searchsorted(self.keys, keys[at], "right") - low
             hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            pairs.append(np.stack([self.item[hit], np.repeat(starts[at], n) - self.offset[hit]], axis=1))
+            pairs.append(np.stack([self.item[hit], np.repeat(read[0][at], n) - self.offset[hit]], axis=1))
         return np.unique(np.concatenate(pairs), axis=0)
 
 
-def _parts(n_words: int) -> list[tuple[int, int]]:
-    """Bounds of about equal parts of an item, one more than it may have edits."""
-    n = allowed_edits(n_words) + 1
-    return [(i * n_words // n, (i + 1) * n_words // n) for i in range(n)]
-
-
 def _distances(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For every end in ``text``, the least edits that turn ``item`` into some run of words ending there."""
     rows = np.arange(len(item) + 1)
@@ -155,8 +195,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``first_word`` and ``n_words`` give the place, counted in words without
     punctuation; ``edits`` is the number of words that differ.  Null and
-    empty texts hold no items, and an item without words is found nowhere.  Short
-    items are found word for word; whether one is a leak is for the caller to say.
+    empty texts hold no items, and an item without words is found nowhere.  An
+    item of under five words allows no edit; whether one is a leak is for the
+    caller to say.
     """
     found = None
     for index in _slabs(items):
