@@ -17,10 +17,21 @@ from textmod.sources.tables import read_table
 
 #: A quotation of fewer words may be everyday language and does not cost a document its place.
 LEAST_LEAK_WORDS = 5
+#: Texts handed to Python at a time, at most.  Spark's own default of 10,000 costs every task
+#: hundreds of megabytes where texts are long.
+BATCH_TEXTS = 1_000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size; Spark reads it when a stage's result is written, after the stage returns."""
+    if not 0 < int(spark.conf.get(_BATCH_CONF)) <= BATCH_TEXTS:
+        spark.conf.set(_BATCH_CONF, BATCH_TEXTS)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
+    _use_small_batches(spark)
     # The rows' own columns travel in a struct, so that none clashes with the prediction's.
     rows = docs.select("text", F.struct("*").alias("_row"))
     judged = languages.with_language(rows, languages.fit_profiles(docs))
@@ -39,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of several rows with one doc_id, one stays.  A document without a doc_id
     stays unless another one says the same.
     """
+    _use_small_batches(spark)
     keyed = _keyed(docs)
     kept = near_duplicates.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).where("kept")
     return keyed.join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
@@ -46,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item of at least LEAST_LEAK_WORDS words."""
+    _use_small_batches(spark)
     keyed = _keyed(docs)
     leaks = decontamination.benchmark_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
     leaking = leaks.where(F.col("n_words") >= LEAST_LEAK_WORDS).select(F.col("doc_id").alias("_key")).distinct()
@@ -59,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the mix into token sequences."""
+    _use_small_batches(spark)
     return packing.pack_documents(docs)
 
 
