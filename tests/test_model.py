@@ -120,3 +120,23 @@ def test_fitting_nothing_fails_clearly(spark):
     empty = spark.createDataFrame([], "comment_id bigint, content string, label int")
     with pytest.raises(ValueError, match="no training rows"):
         clf.fit_classifier(empty, "comment_id", "content", "label", SMALL)
+
+
+def _partition_sizes(monkeypatch, rows):
+    """Rows in each partition that the forest would be fitted on."""
+    sizes = []
+
+    class Recorder:
+        def fit(self, prepared):
+            sizes.extend(r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(clf, "classifier_pipeline", lambda *_: Recorder())
+    clf.fit_classifier(rows, "comment_id", "content", "label")
+    return sizes
+
+
+def test_training_partitions_do_not_grow_with_the_corpus(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id AS comment_id", "concat('word', id) AS content", "CAST(id % 2 AS int) AS label")
+    sizes = _partition_sizes(monkeypatch, rows)
+    assert sum(sizes) == 60_000 and max(sizes) < 1.2 * clf.ROWS_PER_PARTITION
+    assert len(_partition_sizes(monkeypatch, rows.limit(5_000))) == clf.TRAIN_PARTITIONS
