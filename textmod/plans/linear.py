@@ -15,7 +15,7 @@ from textmod.operators.features import NUM_FEATURES
 from textmod.operators.linear import fit_linear, score_linear
 from textmod.operators.metrics import evaluation_report
 from textmod.operators.runs import FINISHED
-from textmod.plans.training import EXPERIMENT, KEY, LABEL, TEXT, new_run_id, serving_store, slot_of
+from textmod.plans.training import EXPERIMENT, KEY, LABEL, TEXT, new_run_id, serving_store, slot_of, source_id
 from textmod.session import fresh_path
 from textmod.sources.models import save_model
 from textmod.sources.runlog import append_runs
@@ -46,8 +46,14 @@ def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mislabelled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every label by a model fitted without that comment and without copies of its text."""
-    corpus = corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL).withColumn("fold", md5_bucket(normalized_text(TEXT), 42, FOLDS).cast("int"))
+    """Judge every label by a model fitted without that comment and without copies of its text.
+
+    The folds are stored first, as every fit and every judgement reads them.
+    """
+    path = fresh_path(spark, "label_folds", source_id(tables_dir))
+    (corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
+     .withColumn("fold", md5_bucket(normalized_text(TEXT), 42, FOLDS).cast("int")).hint("rebalance", "fold").write.partitionBy("fold").parquet(path))
+    corpus = spark.read.schema("comment_id bigint, content string, label int, fold int").parquet(path)
     judged = [score_linear(fit_linear(corpus.where(F.col("fold") != fold), TEXT, LABEL), corpus.where(F.col("fold") == fold), TEXT)
               for fold in range(FOLDS) if corpus.where(F.col("fold") != fold).limit(1).count()]
     if not judged:
