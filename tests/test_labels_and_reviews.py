@@ -124,3 +124,13 @@ def test_missed_comments_are_scored_once(spark, sf001, out_dir):
     again = scoring.score_missed_comments(spark, sf001, f"{out_dir}/missed")
     assert sorted(first) == sorted(again.collect()) and first
     assert again.join(scoring.score_comment_feed(spark, sf001), ["comment_id", "hate_probability", "label"]).count() == len(first)
+
+
+def test_label_checks_hash_the_words_of_each_comment_once(spark, out_dir, monkeypatch):
+    rows = [(i, f"{'awful' if i % 2 else 'lovely'} w{i}", i % 2) for i in range(60)]
+    spark.createDataFrame(rows, "comment_id long, content string, label int").write.parquet(f"{out_dir}/labelled_comments.parquet")
+    fits = []
+    monkeypatch.setattr(jobs, "fit_linear", lambda *a, **k: fits.append(linear.fit_linear(*a, **k)) or fits[-1])
+    plan = jobs.mislabelled_comments(spark, out_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(fits) == jobs.FOLDS and all(len(model.stages) == 2 for model in fits)
+    assert "content" not in plan

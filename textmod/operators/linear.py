@@ -7,7 +7,7 @@ all rows can be used.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
@@ -21,18 +21,31 @@ REGULARISATION = 0.05
 PASSES = 60
 
 
-def fit_linear(train: DataFrame, text: str, label: str) -> PipelineModel:
-    """Fit every stage on ``train``; labels are 0 and 1."""
-    rows = train.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
+def _hashing() -> list[Transformer]:
+    return [tokenizer("text", "words"), stop_words_remover("words", "filtered_words"), hashing_tf("filtered_words", "raw_features")]
+
+
+def hashed_words(df: DataFrame, text: str, out: str = "hashed_words") -> DataFrame:
+    """Add the hashed words of each text.
+
+    Nothing is learned for them, so models fitted on different rows can share them.
+    """
+    hashed = PipelineModel(_hashing()).transform(df.select(F.struct("*").alias("_row"), F.col(text).alias("text")))
+    return hashed.select("_row.*", F.col("raw_features").alias(out))
+
+
+def fit_linear(train: DataFrame, text: str, label: str, hashed: bool = False) -> PipelineModel:
+    """Fit every stage on ``train``; labels are 0 and 1.  With ``hashed``, ``text`` names a column of ``hashed_words``."""
+    rows = train.select(F.col(text).alias("raw_features" if hashed else "text"), F.col(label).cast("double").alias("label"))
     return Pipeline(stages=[
-        tokenizer("text", "words"), stop_words_remover("words", "filtered_words"), hashing_tf("filtered_words", "raw_features"),
+        *([] if hashed else _hashing()),
         IDF(inputCol="raw_features", outputCol="features"),
         LogisticRegression(regParam=REGULARISATION, maxIter=PASSES, family="binomial"),
     ]).fit(rows)
 
 
-def score_linear(model: PipelineModel, df: DataFrame, text: str) -> DataFrame:
-    """Add ``log_odds`` and ``hate_probability`` of label 1 to every row."""
-    scored = model.transform(df.select(F.struct("*").alias("_row"), F.col(text).alias("text")))
+def score_linear(model: PipelineModel, df: DataFrame, text: str, hashed: bool = False) -> DataFrame:
+    """Add ``log_odds`` and ``hate_probability`` of label 1 to every row; ``text`` is as in the fit."""
+    scored = model.transform(df.select(F.struct("*").alias("_row"), F.col(text).alias("raw_features" if hashed else "text")))
     return (scored.select("_row.*", vector_to_array("rawPrediction")[1].alias("log_odds"))
             .withColumn("hate_probability", 1 / (1 + F.exp(-F.col("log_odds")))))

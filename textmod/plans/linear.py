@@ -12,7 +12,7 @@ from textmod.functions.numeric import md5_bucket
 from textmod.functions.text import normalized_text
 from textmod.operators.datasets import split_parts
 from textmod.operators.features import NUM_FEATURES
-from textmod.operators.linear import fit_linear, score_linear
+from textmod.operators.linear import fit_linear, hashed_words, score_linear
 from textmod.operators.metrics import evaluation_report
 from textmod.operators.runs import FINISHED
 from textmod.plans.training import EXPERIMENT, KEY, LABEL, TEXT, new_run_id, serving_store, slot_of, source_id
@@ -48,13 +48,16 @@ def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mislabelled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every label by a model fitted without that comment and without copies of its text.
 
-    The folds are stored first, as every fit and every judgement reads them.
+    The folds are stored first, with the hashed words of every comment, as every
+    fit and every judgement reads them.
     """
     path = fresh_path(spark, "label_folds", source_id(tables_dir))
-    (corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL)
-     .withColumn("fold", md5_bucket(normalized_text(TEXT), 42, FOLDS).cast("int")).hint("rebalance", "fold").write.partitionBy("fold").parquet(path))
-    corpus = spark.read.schema("comment_id bigint, content string, label int, fold int").parquet(path)
-    judged = [score_linear(fit_linear(corpus.where(F.col("fold") != fold), TEXT, LABEL), corpus.where(F.col("fold") == fold), TEXT)
+    folds = (hashed_words(corpus_from_tables(spark, tables_dir).select(KEY, TEXT, LABEL), TEXT, "words")
+             .select(KEY, LABEL, "words", md5_bucket(normalized_text(TEXT), 42, FOLDS).cast("int").alias("fold")))
+    folds.write.partitionBy("fold").parquet(path)
+    corpus = spark.read.schema(folds.schema).parquet(path)
+    judged = [score_linear(fit_linear(corpus.where(F.col("fold") != fold), "words", LABEL, hashed=True),
+                           corpus.where(F.col("fold") == fold), "words", hashed=True)
               for fold in range(FOLDS) if corpus.where(F.col("fold") != fold).limit(1).count()]
     if not judged:
         return spark.createDataFrame([], "comment_id bigint, label int, fold int, hate_probability double, suspect boolean")
