@@ -154,6 +154,21 @@ def test_training_from_a_keyless_csv(spark, data_root, out_dir):
     assert {(r.model_path, r.auc, r.num_trees) for r in logged} == {(r.model_path, r.auc, 5) for r in (first, again)}
 
 
+def test_copies_in_a_keyless_csv_are_spread_over_the_fit(spark, out_dir, monkeypatch):
+    rows = spark.range(6_000).selectExpr("concat('text ', id % 6) AS Content", "CAST(id % 2 AS int) AS Label")
+    write_csv(rows, f"{out_dir}/csv")
+    sizes, fit = [], training.clf.fit_classifier
+
+    def fit_and_count(train, key, *args):
+        sizes.extend(r["count"] for r in train.repartition(16, key).groupBy(F.spark_partition_id()).count().collect())
+        return fit(train, key, *args)
+
+    monkeypatch.setattr(training.clf, "fit_classifier", fit_and_count)
+    result = training.train_from_csv(spark, f"{out_dir}/csv", f"{out_dir}/store", ForestParams(num_trees=2, max_depth=2)).first()
+    assert result.rows == 6_000 and sum(sizes) == result.train_rows > 0
+    assert len(sizes) == 16 and max(sizes) < 1.5 * result.train_rows / 16
+
+
 def test_tuning_marks_one_setting_and_leaves_the_serving_history_alone(spark, data_root):
     tables = f"{data_root}/sf0.001"
     serving = training.serving_model_path(spark, tables)
