@@ -140,3 +140,22 @@ def test_training_partitions_do_not_grow_with_the_corpus(spark, monkeypatch):
     sizes = _partition_sizes(monkeypatch, rows)
     assert sum(sizes) == 60_000 and max(sizes) < 1.2 * clf.ROWS_PER_PARTITION
     assert len(_partition_sizes(monkeypatch, rows.limit(5_000))) == clf.TRAIN_PARTITIONS
+
+
+def test_a_forest_fitted_in_shares_learns_from_every_row(spark, fitted, out_dir, monkeypatch):
+    _, corpus = fitted
+    shares, fit = [], clf.RandomForestClassifier.fit
+
+    def fit_and_record(self, rows):
+        shares.append([r.comment_id for r in rows.select("comment_id").collect()])
+        return fit(self, rows)
+
+    monkeypatch.setattr(clf.RandomForestClassifier, "fit", fit_and_record)
+    model = clf.fit_classifier(corpus, "comment_id", "content", "label", SMALL, rows_per_share=110)
+    assert len(shares) == 3 and sorted(i for ids in shares for i in ids) == list(range(corpus.count()))
+    trees = clf.forest(model).trees
+    assert len(trees) == SMALL.num_trees == len({t.toDebugString.split("\n", 1)[1] for t in trees})
+    save_model(model, f"{out_dir}/shares")
+    first, again = (clf.score(m, corpus, "content", keep=["comment_id", "label"]) for m in (model, load_model(f"{out_dir}/shares", reuse=False)))
+    assert sorted(first.collect()) == sorted(again.collect())
+    assert first.where("label = predicted_label").count() > 0.8 * corpus.count()
